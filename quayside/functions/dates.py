@@ -19,11 +19,28 @@ def date_key(d: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def _key_parts(k: Column) -> tuple[Column, Column, Column]:
+    return (F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"),
+            (k % 100).cast("int"))
+
+
+def month_from_key(k: Column | str) -> Column:
+    """First day of the month named by a yyyymmdd integer, NULL for an impossible month."""
+    y, m, _ = _key_parts(col_of(k))
+    ok = y.between(1, 9999) & m.between(1, 12)
+    return F.when(ok, F.make_date(y, m, F.lit(1)))
+
+
 def date_from_key(k: Column | str) -> Column:
-    """The date named by a yyyymmdd integer, NULL when it is not a real date."""
+    """The date named by a yyyymmdd integer, NULL when it is not a real date.
+
+    Parts are validated before ``make_date`` runs, so no invalid key reaches it.
+    """
     k = col_of(k)
-    return F.try_make_date(
-        (k / 10000).cast("int"), ((k / 100) % 100).cast("int"), (k % 100).cast("int"))
+    y, m, d = _key_parts(k)
+    first = month_from_key(k)
+    ok = first.isNotNull() & (k >= 0) & d.between(1, 31)
+    return F.when(ok & (d <= F.dayofmonth(F.last_day(first))), F.make_date(y, m, d))
 
 
 def month_start(d: Column | str) -> Column:

@@ -47,7 +47,7 @@ def assign_surrogate_keys(df: DataFrame, order_by: list[str], start: Column | in
                   .sortWithinPartitions(*order)
                   .withColumn("_pos", F.monotonically_increasing_id())
                   .checkpoint(eager=True))
-    part = (F.col("_pos") >> _POSITION_BITS).alias("_part")
+    part = F.shiftright(F.col("_pos"), _POSITION_BITS).alias("_part")
     counts = positioned.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
@@ -55,7 +55,7 @@ def assign_surrogate_keys(df: DataFrame, order_by: list[str], start: Column | in
                              .rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     within = F.col("_pos") - (F.col("_part") * F.lit(1 << _POSITION_BITS))
-    keyed = (positioned.withColumn("_part", F.col("_pos") >> _POSITION_BITS)
+    keyed = (positioned.withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
              .join(F.broadcast(offsets), "_part", "left")
              .withColumn(key_col, (F.coalesce(start_col, F.lit(0)).cast("long")
                                    + F.coalesce(F.col("_before"), F.lit(0))

@@ -82,8 +82,9 @@ def month_over_month(monthly: DataFrame, value: str, group: list[str],
     else:
         spine = monthly.sparkSession.range(1).select(months.alias("month_start"))
     keys = [*group, "month_start"]
-    filled = (spine.join(monthly, [spine[k].eqNullSafe(monthly[k]) for k in keys], "left")
-              .select(*[spine[k] for k in keys], F.coalesce(monthly[value], zero).alias(value)))
+    data = monthly.select(*[F.col(k).alias(f"_d_{k}") for k in keys], F.col(value).alias("_d_value"))
+    filled = (spine.join(data, [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys], "left")
+              .select(*keys, F.coalesce(F.col("_d_value"), zero).alias(value)))
     w = Window.partitionBy(*group).orderBy("month_start") if group else Window.orderBy("month_start")
     prev = f"prev_{value}"
     out = filled.withColumn(prev, F.lag(value).over(w))

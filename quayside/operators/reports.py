@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas as S
 from quayside.functions.dates import (
-    DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_from_key, date_key,
+    DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_from_key, date_key, month_from_key,
 )
 from quayside.functions.arith import ratio_or_null
 from quayside.operators.topk import top_k_per_group
@@ -34,8 +34,7 @@ def customer_tier(revenue: Column, low: int = TIER_LOW, high: int = TIER_HIGH) -
 
 def month_of_key(k: str = "date_key") -> Column:
     """First day of the month named by a yyyymmdd key."""
-    c = F.col(k)
-    return F.try_make_date((c / 10000).cast("int"), ((c / 100) % 100).cast("int"), F.lit(1))
+    return month_from_key(k)
 
 
 def year_of_key(k: str = "date_key") -> Column:
@@ -111,9 +110,9 @@ def customer_tier_mix_by_country(performance: DataFrame) -> DataFrame:
     mix = performance.groupBy("country", "customer_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("lifetime_value").cast("decimal(28,2)").alias("revenue"))
-    totals = mix.groupBy("country").agg(F.sum("revenue").alias("_total"))
-    return (mix.join(totals, mix["country"].eqNullSafe(totals["country"]), "inner")
-            .select(mix["country"], "customer_segment", "customers", "revenue",
+    totals = mix.groupBy(F.col("country").alias("_country")).agg(F.sum("revenue").alias("_total"))
+    return (mix.join(totals, F.col("country").eqNullSafe(F.col("_country")), "inner")
+            .select("country", "customer_segment", "customers", "revenue",
                     ratio_or_null("revenue", "_total").alias("share_of_country_revenue")))
 
 

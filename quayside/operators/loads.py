@@ -160,7 +160,8 @@ def split_sales(checked: DataFrame, check: SalesCheck) -> tuple[DataFrame, DataF
     return accepted, rejected
 
 
-def fact_amounts(accepted: DataFrame, cost_ratio: Decimal | None = DEFAULT_COST_RATIO) -> DataFrame:
+def fact_amounts(accepted: DataFrame, cost_ratio: Decimal | None = DEFAULT_COST_RATIO,
+                 keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Fact columns: keys, yyyymmdd date key, revenue, cost and profit.
 
     revenue = quantity × unit price; cost = revenue × ratio rounded half away
@@ -171,7 +172,7 @@ def fact_amounts(accepted: DataFrame, cost_ratio: Decimal | None = DEFAULT_COST_
         cost = F.lit(None).cast(S.MONEY)
     else:
         cost = F.round(F.col("revenue") * F.lit(Decimal(cost_ratio)), 2).try_cast(S.MONEY)
-    return (accepted.select("order_id", "customer_key", "product_key",
+    return (accepted.select(*keep, "order_id", "customer_key", "product_key",
                             date_key("sale_date").alias("date_key"), "quantity",
                             revenue.alias("revenue"))
             .withColumn("cost", cost)

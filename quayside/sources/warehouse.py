@@ -84,15 +84,35 @@ class Warehouse:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
-    def _write(self, name: str, df: DataFrame, kind: str) -> str:
-        path = f"{self.root}/{name}/{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def tagged_paths(self, name: str, tag_prefix: str) -> list[str]:
+        """Committed writes of a table whose tag starts with ``tag_prefix``."""
+        out = []
+        for path, _ in self._committed_parts(name):
+            tag = path.rsplit("/", 1)[-1].split("-", 2)[2]
+            if tag.startswith(tag_prefix):
+                out.append(path)
+        return out
+
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None) -> str:
+        if tag is not None:
+            if "/" in tag:
+                raise ValueError("a write tag cannot contain '/'")
+            done = [p for p in self.tagged_paths(name, tag) if p.endswith(f"-{kind}-{tag}")]
+            if done:
+                return done[0]
+        label = tag if tag is not None else uuid.uuid4().hex[:8]
+        path = f"{self.root}/{name}/{time.time_ns():020d}-{kind}-{label}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Add rows; they appear together once the write commits."""
-        return self._write(name, df, "add")
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
+        """Add rows; they appear together once the write commits.
 
-    def replace(self, name: str, df: DataFrame) -> str:
+        With a ``tag``, the write happens at most once: if a committed write
+        with that tag exists, nothing is written and its path is returned.
+        """
+        return self._write(name, df, "add", tag)
+
+    def replace(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Make ``df`` the whole table from now on (earlier writes are kept on disk)."""
-        return self._write(name, df, "snap")
+        return self._write(name, df, "snap", tag)

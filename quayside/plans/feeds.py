@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators import profiles
 from quayside.operators.staging import stage_customers, stage_products, stage_sales
 from quayside.plans.common import table, working_warehouse
+from quayside.sources.tables import read_csv_feed
 from quayside.sources.warehouse import Warehouse
 
 LANDING_IDS = {
@@ -101,3 +102,17 @@ def ignored_customer_changes(spark: SparkSession, root: str) -> DataFrame:
     return (joined.where(~F.col("new_value").eqNullSafe(F.col("old_value")))
             .select("customer_key", "column_name", "new_value", "old_value",
                     F.col("first_batch").cast("int").alias("first_batch")))
+
+
+def ingest_feed_files(wh: Warehouse, path: str, schema, table_name: str) -> DataFrame:
+    """Land CSV feed files under ``path`` into ``table_name`` with a declared all-text schema.
+
+    Replaces the landing table with the well-formed records, exactly as
+    delivered, and appends malformed records (wrong field count, unparseable
+    batch or arrival time) with their file name to ``quarantine_<table>``.
+    Returns the landed table.
+    """
+    landed, malformed = read_csv_feed(wh.spark, path, schema)
+    wh.append(f"quarantine_{table_name}", malformed)
+    wh.replace(table_name, landed)
+    return wh.table(table_name)

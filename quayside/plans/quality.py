@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas as S
 from quayside.functions.text import parse_int, parse_iso_date
-from quayside.operators import audit, loads, rules
+from quayside.operators import audit, identity, loads, rules
 from quayside.operators.rules import HIT_COLUMNS
 from quayside.operators.staging import stage_customers, stage_products, stage_sales
 from quayside.plans.common import SALES_CHECK, table, working_warehouse
@@ -204,3 +204,9 @@ def top_bad_values_by_rule(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_flagged_records_by_rule_month(spark: SparkSession, root: str) -> DataFrame:
     return audit.approx_flagged_records_by_rule_month(table(spark, root, "quality_issues"))
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids grouped transitively through a shared valid phone, valid email or name."""
+    staged = stage_customers(table(spark, root, "landing_customers"))
+    return identity.customer_identity_groups(staged)

@@ -20,7 +20,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
@@ -211,3 +211,42 @@ def refresh_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_and_health_check_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_and_health_check(working_warehouse(spark, root))
+
+
+def close_interrupted_refresh(wh: Warehouse, at: dt.datetime | None = None) -> DataFrame:
+    """Close the runs of a refresh that stopped part-way as FAILED.
+
+    The stopped attempt is the latest refresh run with a RUNNING event and no
+    end; it and every run that started with or after it and never ended get
+    a FAILED event. Returns the closed runs.
+    """
+    from quayside.operators.audit import interrupted_runs
+    from quayside.sources.runbook import utc_now
+    at = at or utc_now()
+    events = wh.table("run_events", S.RUN_EVENTS)
+    open_runs = interrupted_runs(events, at)
+    last_refresh = open_runs.where(F.col("procedure_name") == S.PROC_REFRESH) \
+        .agg(F.max("started_at")).first()[0]
+    if last_refresh is None:
+        return open_runs.limit(0)
+    stopped = open_runs.where(F.col("started_at") >= F.lit(last_refresh))
+    base = max_value(events, "event_id")
+    failed = stopped.select(
+        (F.lit(base) + F.row_number().over(Window.orderBy("run_id"))).cast("long").alias("event_id"),
+        "run_id", "procedure_name", F.lit(S.STATUS_FAILED).alias("status"),
+        F.lit(at).cast("timestamp_ntz").alias("event_time"),
+        F.lit(None).cast("long").alias("rows_processed"), F.lit(None).cast("long").alias("rows_rejected"))
+    wh.append("run_events", failed)
+    return stopped
+
+
+def resume_refresh(wh: Warehouse, params: LoadParams = LoadParams()) -> DataFrame:
+    """Finish a refresh that stopped part-way so the warehouse ends as after one refresh.
+
+    Closes the stopped runs as FAILED, then runs a new refresh. Writes the
+    stopped attempt never committed are invisible (see the warehouse's commit
+    markers), and every load is insert-only, so rows the attempt did commit
+    are skipped rather than loaded twice.
+    """
+    close_interrupted_refresh(wh)
+    return refresh_warehouse(wh, params)

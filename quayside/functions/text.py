@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from quayside.schemas import MONEY
 
-# Unicode White_Space at either end (Java's \s with the Unicode flag).
-_EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (the set Java's \\s matches with the
+# Unicode flag): tab to carriage return, space, next line, no-break space,
+# ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\u000c\r\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000")
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$|^[+-]?\.[0-9]+$"
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -29,8 +35,8 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def strip_white(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a plain trim, no regex)."""
+    return F.btrim(col_of(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

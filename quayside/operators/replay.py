@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
@@ -40,13 +40,19 @@ def _first_batch(df: DataFrame, key: list[str], name: str) -> DataFrame:
 
 # ---- customers ---------------------------------------------------------
 
+def _batches_of(staged: DataFrame, batches: DataFrame | None) -> DataFrame:
+    return (batches if batches is not None else staged).select(B).distinct()
+
+
 def replay_customers(staged: DataFrame, history: DataFrame, dim: DataFrame,
-                     start_key: int) -> dict[str, DataFrame]:
+                     start_key: int, batches: DataFrame | None = None) -> dict[str, DataFrame]:
     """Customer loads of every batch in ``staged``, in ascending batch order.
 
     ``history`` and ``dim`` are the audit table and dimension before the
-    first batch. Returns ``hits`` (with batch_id), ``new_rows`` (with
-    batch_id, keys assigned) and ``runs`` (processed/rejected per batch).
+    first batch. ``batches`` lists every batch a run is logged for (by
+    default those in ``staged``); a batch without customer rows still logs a
+    run. Returns ``hits`` (with batch_id), ``new_rows`` (with batch_id, keys
+    assigned) and ``runs`` (processed/rejected per batch).
     """
     hits = rules.customer_load_hits(staged, within=[B]).select(B, "customer_id", *HIT_COLUMNS)
     given_blocked = (history.where(F.col("table_name") == S.STG_CUSTOMERS)
@@ -75,23 +81,40 @@ def replay_customers(staged: DataFrame, history: DataFrame, dim: DataFrame,
     new_texts = (hits.where(F.col("record_id").isNotNull()).groupBy("record_id")
                  .agg(F.min(B).alias(B)).join(given_texts, "record_id", "left_anti"))
     base = given_texts.count()
-    runs = _runs(staged, new_texts.groupBy(B).agg(F.count(F.lit(1)).alias("_new")), base)
+    runs = _cumulative_runs(staged, new_texts.groupBy(B).agg(F.count(F.lit(1)).alias("_new")), base,
+                            _batches_of(staged, batches))
     return {"hits": hits, "new_rows": new_rows, "runs": runs}
 
 
-def _runs(staged: DataFrame, new_per_batch: DataFrame, base_rejected: int) -> DataFrame:
+def _cumulative_runs(staged: DataFrame, new_per_batch: DataFrame, base_rejected: int,
+                     batches: DataFrame) -> DataFrame:
+    """Rows processed per batch and rejected ids counted over all history so far.
+
+    The running sum is a window over one row per batch (a table bounded by
+    the number of landing batches, not by the data).
+    """
     per_batch = staged.groupBy(B).agg(F.count(F.lit(1)).alias("rows_processed"))
     w = Window.orderBy(B).rowsBetween(Window.unboundedPreceding, 0)
-    return (per_batch.join(new_per_batch, B, "full_outer")
+    return (batches.join(per_batch, B, "left").join(new_per_batch, B, "left")
             .withColumn("rows_rejected",
                         (F.lit(base_rejected) + F.sum(F.coalesce("_new", F.lit(0))).over(w)).cast("long"))
             .select(B, F.coalesce("rows_processed", F.lit(0)).cast("long").alias("rows_processed"),
                     "rows_rejected"))
 
 
+def _row_runs(judged: DataFrame, rejected: Column, batches: DataFrame) -> DataFrame:
+    """Rows processed and rejected per batch; a batch without rows logs 0 and 0."""
+    counts = judged.groupBy(B).agg(F.count(F.lit(1)).alias("rows_processed"),
+                                   F.count_if(rejected).alias("rows_rejected"))
+    return batches.join(counts, B, "left").select(
+        B, F.coalesce("rows_processed", F.lit(0)).cast("long").alias("rows_processed"),
+        F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
+
+
 # ---- products ----------------------------------------------------------
 
-def replay_products(checked: DataFrame, dim: DataFrame, start_key: int) -> dict[str, DataFrame]:
+def replay_products(checked: DataFrame, dim: DataFrame, start_key: int,
+                    batches: DataFrame | None = None) -> dict[str, DataFrame]:
     """Product loads of every batch; ``checked`` is staged products with raw price text."""
     hits = rules.product_rule_hits(checked, keep=[B]).select(B, *HIT_COLUMNS)
     loaded = dim.select(F.col("source_product_id").alias("product_id")).where(
@@ -106,11 +129,8 @@ def replay_products(checked: DataFrame, dim: DataFrame, start_key: int) -> dict[
     new_rows = keyed.select(
         B, "product_key", F.col("product_id").alias("source_product_id"),
         F.col("clean_product_name").alias("product_name"), "category", "standard_price")
-    rejected = checked.where(F.col("product_id").isNull() | loads.product_is_rejected()) \
-        .groupBy(B).agg(F.count(F.lit(1)).alias("rows_rejected"))
-    runs = (checked.groupBy(B).agg(F.count(F.lit(1)).alias("rows_processed"))
-            .join(rejected, B, "left")
-            .select(B, "rows_processed", F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected")))
+    runs = _row_runs(checked, F.col("product_id").isNull() | loads.product_is_rejected(),
+                     _batches_of(checked, batches))
     return {"hits": hits, "new_rows": new_rows, "runs": runs}
 
 
@@ -131,7 +151,8 @@ def batch_lookup(dim: DataFrame, new_rows: DataFrame | None, source_col: str, ke
 def replay_sales(staged: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                  facts: DataFrame, check: SalesCheck, start_key: int,
                  new_customers: DataFrame | None = None, new_products: DataFrame | None = None,
-                 cost_ratio: Decimal | None = loads.DEFAULT_COST_RATIO) -> dict[str, DataFrame]:
+                 cost_ratio: Decimal | None = loads.DEFAULT_COST_RATIO,
+                 batches: DataFrame | None = None) -> dict[str, DataFrame]:
     """Sales loads of every batch in ``staged`` (staged sales with raw texts).
 
     ``new_customers``/``new_products`` are rows loaded by earlier steps of the
@@ -165,7 +186,5 @@ def replay_sales(staged: DataFrame, dim_customer: DataFrame, dim_product: DataFr
     keyed = assign_surrogate_keys(kept, order, start_key, "sales_key")
     new_rows = keyed.select(B, "sales_key", "order_id", "customer_key", "product_key", "date_key",
                             "quantity", "revenue", "cost", "profit")
-    runs = judged.groupBy(B).agg(
-        F.count(F.lit(1)).alias("rows_processed"),
-        F.count_if(F.size("reasons") > 0).alias("rows_rejected"))
+    runs = _row_runs(judged, F.size("reasons") > 0, _batches_of(staged, batches))
     return {"hits": hits, "new_rows": new_rows, "runs": runs}

@@ -53,36 +53,41 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
     dim_p = wh.table("dim_product", S.DIM_PRODUCT)
     facts = wh.table("fact_sales", S.FACT_SALES)
     results: dict[str, dict[str, DataFrame]] = {}
-    staged_batches = []
+    staged: dict[str, DataFrame] = {}
     if landing.customers is not None:
         wh.replace("staged_customers", stage_customers(landing.customers), tag=f"{tag}-stage")
-        staged = wh.table("staged_customers")
-        staged_batches.append(staged.select(B))
-        results[CUSTOMERS] = replay.replay_customers(staged, history, dim_c, max_value(dim_c, "customer_key"))
+        staged[CUSTOMERS] = wh.table("staged_customers")
     if landing.products is not None:
         wh.replace("staged_products", stage_products(landing.products, keep_raw=True), tag=f"{tag}-stage")
-        staged = wh.table("staged_products")
-        staged_batches.append(staged.select(B))
-        results[PRODUCTS] = replay.replay_products(staged, dim_p, max_value(dim_p, "product_key"))
+        staged[PRODUCTS] = wh.table("staged_products")
     if landing.sales is not None:
         wh.replace("staged_sales", stage_sales(landing.sales, keep_raw=True), tag=f"{tag}-stage")
-        staged = wh.table("staged_sales")
-        staged_batches.append(staged.select(B))
+        staged[SALES] = wh.table("staged_sales")
+    if not staged:
+        raise ValueError("nothing to replay")
+    # Every batch present in any feed gets a run of every load, as a refresh would.
+    batches = None
+    for df in staged.values():
+        batches = df.select(B) if batches is None else batches.unionByName(df.select(B))
+    batches = batches.distinct().checkpoint(eager=True)
+    if CUSTOMERS in staged:
+        results[CUSTOMERS] = replay.replay_customers(
+            staged[CUSTOMERS], history, dim_c, max_value(dim_c, "customer_key"), batches)
+    if PRODUCTS in staged:
+        results[PRODUCTS] = replay.replay_products(
+            staged[PRODUCTS], dim_p, max_value(dim_p, "product_key"), batches)
+    if SALES in staged:
         results[SALES] = replay.replay_sales(
-            staged, dim_c, dim_p, facts, params.sales_check, max_value(facts, "sales_key"),
+            staged[SALES], dim_c, dim_p, facts, params.sales_check, max_value(facts, "sales_key"),
             new_customers=results.get(CUSTOMERS, {}).get("new_rows"),
             new_products=results.get(PRODUCTS, {}).get("new_rows"),
-            cost_ratio=params.cost_ratio)
-    if not results:
-        raise ValueError("nothing to replay")
+            cost_ratio=params.cost_ratio, batches=batches)
 
     # One run per batch and load (plus a refresh run), numbered after the current maximum.
     loads_in_order = [k for k in (CUSTOMERS, PRODUCTS, SALES) if k in results]
     procs = ([S.PROC_REFRESH] if as_refresh else []) + [PROCEDURES[k] for k in loads_in_order]
-    batches = staged_batches[0]
-    for other in staged_batches[1:]:
-        batches = batches.unionByName(other)
-    batches = batches.distinct().withColumn("_k", F.row_number().over(Window.orderBy(B)) - 1)
+    # Run numbers follow batch order: a window over one row per batch.
+    batches = batches.withColumn("_k", F.row_number().over(Window.orderBy(B)) - 1)
     events = wh.table("run_events", S.RUN_EVENTS)
     run_base, event_base = max_value(events, "run_id"), max_value(events, "event_id")
     procs_col = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(p).alias("procedure_name"))

@@ -110,6 +110,23 @@ def new_product_rows(accepted: DataFrame, start_key: int) -> DataFrame:
         F.col("clean_product_name").alias("product_name"), "category", "standard_price")
 
 
+def product_reasons() -> Column:
+    """Sorted distinct reject rules the row breaks, plus 'Unparsed Id' for a NULL id.
+
+    Warnings (a missing category) keep the row, so they are not reasons.
+    """
+    labels = [F.when(F.coalesce(r.broken, F.lit(False)), F.lit(r.label))
+              for r in product_rules() if r.severity == REJECT]
+    labels.append(F.when(F.col("product_id").isNull(), F.lit(S.REASON_UNPARSED_ID)))
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
+
+
+def quarantine_products(checked: DataFrame) -> DataFrame:
+    """The rejected side of the product load: rows it will not load, with reasons."""
+    judged = checked.withColumn("reasons", product_reasons())
+    return judged.where(F.size("reasons") > 0)
+
+
 def product_hits_for_log(checked: DataFrame) -> DataFrame:
     return evaluate_rules(checked, product_rules(), S.STG_PRODUCTS, int_text("product_id"))
 

@@ -103,6 +103,26 @@ def customers_blocked_by_history(spark: SparkSession, root: str) -> DataFrame:
             .join(past, "customer_id", "inner"))
 
 
+# ---- products: this run's decision -------------------------------------
+
+PRODUCT_QUARANTINE_COLUMNS = ["product_id", "clean_product_name", "category", "category_missing",
+                              "standard_price", "batch_id", "landed_at", "raw_price_text", "reasons"]
+
+
+def product_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Staged products the product load rejects (unparsed id, bad price, overlong text).
+
+    Each row carries its sorted reasons; a missing category is only a warning
+    and does not quarantine. Also written to the ``rejected_products`` table
+    of a working warehouse, for review and repair.
+    """
+    checked = stage_products(table(spark, root, "landing_products"), keep_raw=True)
+    rejected = loads.quarantine_products(checked).select(*PRODUCT_QUARANTINE_COLUMNS)
+    wh = working_warehouse(spark, root)
+    wh.replace("rejected_products", rejected)
+    return wh.table("rejected_products")
+
+
 # ---- sales: this run's decision ---------------------------------------
 
 def _sales_split(spark: SparkSession, root: str):
@@ -154,22 +174,39 @@ def sales_rejection_rate_by_batch(spark: SparkSession, root: str) -> DataFrame:
                     "top_rule"))
 
 
-def orphan_customer_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Customer ids used by order lines but missing from the customer dimension."""
+def _unknown_ids(spark: SparkSession, root: str, raw_col: str, id_name: str,
+                 dim_name: str, dim_col: str) -> DataFrame:
+    """Ids of order lines (staged as in stage_sales) that no dimension row carries."""
     landing = table(spark, root, "landing_sales")
-    staged = landing.select(parse_int("raw_customer_id").alias("customer_id"),
+    staged = landing.select(parse_int(raw_col).alias(id_name),
                             parse_int("raw_order_id").alias("order_id"),
                             parse_iso_date("raw_sale_date").alias("sale_date"),
-                            F.col("raw_customer_id"))
-    known = table(spark, root, "dim_customer").select(
-        F.col("source_customer_id").alias("customer_id")).where(F.col("customer_id").isNotNull())
-    orphans = staged.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
-    return orphans.groupBy("customer_id").agg(
+                            F.col(raw_col))
+    known = table(spark, root, dim_name).select(F.col(dim_col).alias(id_name)) \
+        .where(F.col(id_name).isNotNull())
+    orphans = staged.where(F.col(id_name).isNotNull()).join(known, id_name, "left_anti")
+    return orphans.groupBy(id_name).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").cast("long").alias("orders"),
         F.min("sale_date").alias("first_sale_date"),
         F.max("sale_date").alias("last_sale_date"),
-        F.array_sort(F.collect_set("raw_customer_id")).alias("raw_spellings"))
+        F.array_sort(F.collect_set(raw_col)).alias("raw_spellings"))
+
+
+def orphan_customer_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids used by order lines but missing from the customer dimension."""
+    return _unknown_ids(spark, root, "raw_customer_id", "customer_id",
+                        "dim_customer", "source_customer_id")
+
+
+def unknown_product_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids used by order lines but missing from the product dimension.
+
+    One row per id with its lines, distinct orders, first and last sale date
+    and the raw spellings that parsed to it: the master data to chase.
+    """
+    return _unknown_ids(spark, root, "raw_product_id", "product_id",
+                        "dim_product", "source_product_id")
 
 
 # ---- audit-trail reports -----------------------------------------------

@@ -28,6 +28,8 @@ JOBS = {
     "rejected_sales_value": quality.rejected_sales_value,
     "sales_rejection_rate_by_batch": quality.sales_rejection_rate_by_batch,
     "orphan_customer_ids": quality.orphan_customer_ids,
+    "unknown_product_ids": quality.unknown_product_ids,
+    "product_quarantine": quality.product_quarantine,
     "quality_summary": quality.quality_summary,
     "total_issues_by_rule": quality.total_issues_by_rule,
     "issue_detail": quality.issue_detail,

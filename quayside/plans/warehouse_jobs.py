@@ -128,19 +128,23 @@ def load_sales(wh: Warehouse, params: LoadParams = LoadParams()) -> LoadResult:
         spark = wh.spark
         wh.replace("staged_sales", stage_sales(wh.table("landing_sales"), keep_raw=True))
         staged = wh.table("staged_sales")
+        # The dimension lookups and the verdict are computed once and stored;
+        # hits, new facts and counts then read the stored rows.
         checked = loads.check_sales(staged, wh.table("dim_customer", S.DIM_CUSTOMER),
                                     wh.table("dim_product", S.DIM_PRODUCT))
-        hits = loads.sales_rule_hits(checked, check).select(*HIT_COLUMNS)
+        wh.replace("checked_sales", checked.withColumn("reasons", loads.sales_reasons(check)))
+        judged = wh.table("checked_sales")
+        hits = loads.sales_rule_hits(judged, check).select(*HIT_COLUMNS)
         hits_path = book.log_issues(hits, run_id, params.as_of)
-        accepted, _ = loads.split_sales(checked, check)
+        accepted = judged.where(F.size("reasons") == 0).drop("reasons")
         facts = wh.table("fact_sales", S.FACT_SALES)
         fresh = loads.skip_loaded_facts(loads.fact_amounts(accepted, params.cost_ratio), facts)
         new_rows = loads.new_fact_rows(fresh, max_value(facts, "sales_key"))
         path = wh.append("fact_sales", new_rows)
         appended = spark.read.parquet(path)
-        processed = staged.count()
-        rejected = processed - accepted.count()
-        book.succeed(run_id, S.PROC_SALES, processed, rejected)
+        counts = judged.agg(F.count(F.lit(1)).alias("processed"),
+                            F.count_if(F.size("reasons") > 0).alias("rejected")).first()
+        book.succeed(run_id, S.PROC_SALES, int(counts.processed), int(counts.rejected))
         return LoadResult(run_id, appended, appended.count(),
                           spark.read.parquet(hits_path).count())
     return _logged(wh, S.PROC_SALES, S.STG_SALES, body)

@@ -12,8 +12,51 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A whole table ``<root>/<name>.parquet``; filters and projections push down."""
-    return spark.read.parquet(table_path(root, name))
+    """A whole table ``<root>/<name>.parquet``; filters and projections push down.
+
+    See :func:`spread_thin_scan` for tables stored in too few splits.
+    """
+    return spread_thin_scan(spark.read.parquet(table_path(root, name)))
+
+
+# A thin scan is spread only when it reads at least this much stored
+# (compressed) data, seconds of decoding and parsing for the one or two
+# tasks that would do it; below it the extra shuffle costs more than it saves.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def spread_thin_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    and every narrow step after it (parsing, rule checks, partial
+    aggregation) then runs on one core. Such a scan is spread round-robin
+    over the default parallelism when it is big enough to be worth a
+    shuffle. (A file's byte ranges without a row group are empty splits, so
+    the size, not the split count, says how much work is concentrated.) A scan with enough splits (any large table) is returned
+    unchanged before any file is looked at, so nothing is added where it is
+    not needed. Filters and column pruning still reach the scan below.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= target:
+        return df
+    if _stored_bytes(df) < min_bytes:
+        return df
+    return df.repartition(target)
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """Total size of the files a scan reads (few files: only called on thin scans)."""
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    path_class = sc._jvm.org.apache.hadoop.fs.Path
+    total = 0
+    for name in df.inputFiles():
+        path = path_class(name)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
 
 
 def land_raw(df: DataFrame, schema: T.StructType) -> DataFrame:

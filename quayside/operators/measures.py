@@ -1,15 +1,21 @@
 """Dashboard measures: revenue totals, health index, month-over-month and rolling windows.
 
 Time measures aggregate to days or months first, so every window runs over a
-calendar-sized table (thousands of rows), never over sale lines. Month and
-day spines are generated from their bounds with ``sequence``/``range``, so a
-month without data still gets its row.
+calendar-sized table (thousands of rows per group), never over sale lines.
+Month and day spines are generated from their bounds with
+``sequence``/``range``, so a month without data still gets its row.
+
+Revenue measures take ``by``: grouping columns already on the fact rows,
+typically attached by :func:`quayside.operators.slicing.slice_star`, which
+also applies dimension filters. With no ``by`` a measure is one series.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +26,14 @@ from quayside.functions.dates import (
 from quayside.operators.reports import month_of_key, year_of_key
 
 
-def total_revenue(fact: DataFrame) -> DataFrame:
-    """Revenue per calendar year plus a grand-total row whose year is NULL."""
-    years = fact.select(year_of_key().alias("calendar_year"), "revenue")
-    return (years.rollup("calendar_year")
-            .agg(F.sum("revenue").cast("decimal(28,2)").alias("total_revenue")))
+def total_revenue(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Revenue per calendar year plus a total row whose year is NULL (per ``by`` group)."""
+    by = list(by)
+    years = fact.select(*by, year_of_key().alias("calendar_year"), "revenue")
+    total = F.sum("revenue").cast("decimal(28,2)").alias("total_revenue")
+    if not by:
+        return years.rollup("calendar_year").agg(total)
+    return years.groupingSets([[*by, "calendar_year"], by], *by, "calendar_year").agg(total)
 
 
 def health_index(facts: Column, violations: Column) -> Column:
@@ -112,29 +121,42 @@ def issue_mom_variance_by_rule(issues: DataFrame, start: dt.date = DEFAULT_CALEN
 
 
 def monthly_revenue_mom(fact: DataFrame, start: dt.date = DEFAULT_CALENDAR_START,
-                        end: dt.date = DEFAULT_CALENDAR_END) -> DataFrame:
-    monthly = fact.groupBy(month_of_key().alias("month_start")) \
+                        end: dt.date = DEFAULT_CALENDAR_END, by: Sequence[str] = ()) -> DataFrame:
+    monthly = fact.groupBy(*by, month_of_key().alias("month_start")) \
         .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-    return month_over_month(monthly, "revenue", [], start, end,
+    return month_over_month(monthly, "revenue", list(by), start, end,
                             F.lit(0).cast("decimal(28,2)"))
 
 
 def rolling_revenue(fact: DataFrame, days: int = 30, start: dt.date = DEFAULT_CALENDAR_START,
-                    end: dt.date = DEFAULT_CALENDAR_END) -> DataFrame:
+                    end: dt.date = DEFAULT_CALENDAR_END, by: Sequence[str] = ()) -> DataFrame:
     """Revenue of the ``days`` days ending on each calendar day; NULL when none.
 
     Facts whose date key is not a real date are ignored; facts before the
-    calendar count in windows that reach them.
+    calendar count in windows that reach them. With ``by``, every group
+    present in the fact gets every calendar day (a NULL group is a group).
     """
-    daily = (fact.select(date_from_key("date_key").alias("full_date"), "revenue")
+    by = list(by)
+    daily = (fact.select(*by, date_from_key("date_key").alias("full_date"), "revenue")
              .where(F.col("full_date").isNotNull())
-             .groupBy("full_date").agg(F.sum("revenue").alias("revenue")))
-    spine = day_span(fact.sparkSession, start, end)
-    days_all = daily.join(spine, "full_date", "full_outer")
-    w = Window.orderBy(F.unix_date("full_date")).rangeBetween(1 - days, 0)
+             .groupBy(*by, "full_date").agg(F.sum("revenue").alias("revenue")))
+    calendar = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date") \
+        if start <= end else None
+    if calendar is None:
+        spine = daily.limit(0).select(*by, "full_date")
+    elif by:
+        spine = daily.select(*by).distinct().select(*by, calendar)
+    else:
+        spine = day_span(fact.sparkSession, start, end)
+    # Days with sales and calendar days merge by grouping, not by a join.
+    days_all = (daily.unionByName(spine.select(*by, "full_date", F.lit(None).cast(daily.schema["revenue"].dataType)
+                                               .alias("revenue")))
+                .groupBy(*by, "full_date").agg(F.sum("revenue").alias("revenue")))
+    w = (Window.partitionBy(*by) if by else Window).orderBy(F.unix_date("full_date")) \
+        .rangeBetween(1 - days, 0)
     rolled = days_all.withColumn("rolling_revenue", F.sum("revenue").over(w).cast("decimal(28,2)"))
     return (rolled.where(F.col("full_date").between(F.lit(start), F.lit(end)))
-            .select("full_date", "rolling_revenue"))
+            .select(*by, "full_date", "rolling_revenue"))
 
 
 def cohort_ltv(fact: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import measures, reports
+from quayside.operators.slicing import Dimension, slice_star
 from quayside.plans.common import table
 
 
@@ -116,6 +117,18 @@ def rolling_revenue_30d(spark: SparkSession, root: str) -> DataFrame:
     return measures.rolling_revenue(_fact(spark, root), days=30)
 
 
+def rolling_revenue_30d_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """The revenue tracker's 30-day trend line per product category.
+
+    The fact is sliced by the product dimension (facts whose product has no
+    dimension row drop out, as in every category report); each category
+    with sales gets every calendar day.
+    """
+    dims = {"product": Dimension(table(spark, root, "dim_product"), "product_key")}
+    lines = slice_star(_fact(spark, root), dims, by={"product": ["category"]})
+    return measures.rolling_revenue(lines, days=30, by=["category"])
+
+
 def cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
     return measures.cohort_ltv(_fact(spark, root))
 

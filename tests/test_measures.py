@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
-from quayside.operators import audit, measures, reports
+from quayside.operators import audit, measures, reports, slicing
 from quayside.operators.calendar import build_calendar
 
 FACT = "sales_key bigint, order_id int, customer_key bigint, product_key bigint, date_key int, " \
@@ -108,3 +108,55 @@ def test_run_log_takes_latest_event_and_ignores_copies(spark):
                    12: (S.STATUS_RUNNING, None, None, None)}
     open_runs = audit.interrupted_runs(events, dt.datetime(2024, 5, 2, 10, 0)).collect()
     assert [(r.run_id, r.hours_open, r.later_success) for r in open_runs] == [(12, 23, False)]
+
+
+def _star(spark):
+    fact = spark.createDataFrame(
+        [(1, 1, 10, 100, 20240105, 1, Decimal("10.00"), None, None),
+         (2, 1, 10, 200, 20240210, 1, Decimal("5.00"), None, None),
+         (3, 2, 20, 100, 20250301, 1, Decimal("2.00"), None, None),
+         (4, 3, 99, 200, 20250302, 1, Decimal("4.00"), None, None),
+         (5, 4, 20, 999, 20250303, 1, Decimal("8.00"), None, None)], FACT)
+    customers = spark.createDataFrame([(10, "KE"), (20, "UG")], "customer_key bigint, country string")
+    products = spark.createDataFrame([(100, "Hardware"), (200, "Pharma")], "product_key bigint, category string")
+    dims = {"customer": slicing.Dimension(customers, "customer_key"),
+            "product": slicing.Dimension(products, "product_key")}
+    return fact, dims
+
+
+def test_slice_star_filters_and_attaches(spark):
+    fact, dims = _star(spark)
+    kept = slicing.slice_star(fact, dims, filters={"product": F.col("category") == "Hardware"})
+    assert sorted(r.sales_key for r in kept.collect()) == [1, 3]
+    assert kept.columns == fact.columns
+    sliced = slicing.slice_star(fact, dims, by={"customer": ["country"]},
+                                filters={"product": F.col("category") == "Pharma"})
+    assert sorted((r.sales_key, r.country) for r in sliced.collect()) == [(2, "KE")]
+    # No filter and no column from a dimension: the fact is untouched (orphans kept).
+    assert slicing.slice_star(fact, dims).count() == 5
+
+
+def test_total_revenue_by_a_dimension(spark):
+    fact, dims = _star(spark)
+    sliced = slicing.slice_star(fact, dims, by={"product": ["category"]})
+    got = {(r.category, r.calendar_year): r.total_revenue
+           for r in measures.total_revenue(sliced, by=["category"]).collect()}
+    assert got == {("Hardware", 2024): Decimal("10.00"), ("Hardware", 2025): Decimal("2.00"),
+                   ("Hardware", None): Decimal("12.00"), ("Pharma", 2024): Decimal("5.00"),
+                   ("Pharma", 2025): Decimal("4.00"), ("Pharma", None): Decimal("9.00")}
+    overall = {r.calendar_year: r.total_revenue for r in measures.total_revenue(fact).collect()}
+    assert overall == {2024: Decimal("15.00"), 2025: Decimal("14.00"), None: Decimal("29.00")}
+
+
+def test_rolling_and_month_over_month_by_group(spark):
+    fact, dims = _star(spark)
+    sliced = slicing.slice_star(fact, dims, by={"customer": ["country"]})
+    start, end = dt.date(2025, 3, 1), dt.date(2025, 3, 3)
+    got = {(r.country, r.full_date.day): r.rolling_revenue
+           for r in measures.rolling_revenue(sliced, 2, start, end, by=["country"]).collect()}
+    assert got == {("KE", 1): None, ("KE", 2): None, ("KE", 3): None,
+                   ("UG", 1): Decimal("2.00"), ("UG", 2): Decimal("2.00"), ("UG", 3): Decimal("8.00")}
+    mom = {(r.country, r.month_start.month): (r.revenue, r.mom_variance) for r in
+           measures.monthly_revenue_mom(sliced, dt.date(2024, 1, 1), dt.date(2024, 3, 1), by=["country"]).collect()}
+    assert mom[("KE", 2)] == (Decimal("5.00"), -0.5)
+    assert mom[("UG", 3)] == (Decimal("0.00"), 0.0)

@@ -60,6 +60,7 @@ JOBS = {
     "issue_mom_variance_by_rule": star.issue_mom_variance_by_rule,
     "monthly_revenue_mom": star.monthly_revenue_mom,
     "rolling_revenue_30d": star.rolling_revenue_30d,
+    "rolling_revenue_30d_by_category": star.rolling_revenue_30d_by_category,
     "cohort_ltv": star.cohort_ltv,
     "customer_base_by_month": star.customer_base_by_month,
     "load_customers": warehouse_jobs.load_customers_job,

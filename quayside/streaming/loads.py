@@ -1,4 +1,4 @@
-"""Continuous customer and sales loads over landing-table streams.
+"""Continuous customer, product and sales loads over landing-table streams.
 
 Each micro-batch is handed to :func:`quayside.plans.replay_jobs.replay_loads`,
 which loads every landing batch inside it in batch_id order, each as its own
@@ -53,6 +53,13 @@ def stream_customer_load(wh: Warehouse, landing_path: str, checkpoint: str,
     return appended_by(wh, "dim_customer", name, S.DIM_CUSTOMER)
 
 
+def stream_product_load(wh: Warehouse, landing_path: str, checkpoint: str,
+                        name: str = "stream-products", params: LoadParams = LoadParams()) -> DataFrame:
+    source = parquet_stream(wh.spark, landing_path, S.LANDING_PRODUCTS)
+    run_load_stream(wh, source, "products", checkpoint, name, params)
+    return appended_by(wh, "dim_product", name, S.DIM_PRODUCT)
+
+
 def stream_sales_load(wh: Warehouse, landing_path: str, checkpoint: str,
                       name: str = "stream-sales", params: LoadParams = LoadParams()) -> DataFrame:
     source = parquet_stream(wh.spark, landing_path, S.LANDING_SALES)
@@ -66,6 +73,12 @@ def stream_customer_load_job(spark: SparkSession, root: str) -> DataFrame:
                                 new_scratch_path(spark, "stream-checkpoint"))
 
 
+def stream_product_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the product feed of ``root`` into a working warehouse; all appended products."""
+    return stream_product_load(working_warehouse(spark, root), table_path(root, "landing_products"),
+                               new_scratch_path(spark, "stream-checkpoint"))
+
+
 def stream_sales_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order-line feed of ``root`` into a working warehouse; all appended facts."""
     return stream_sales_load(working_warehouse(spark, root), table_path(root, "landing_sales"),

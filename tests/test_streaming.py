@@ -9,10 +9,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from conftest import tables_dir
 from quayside import schemas as S
+from quayside.plans.replay_jobs import ReplayInput, replay_loads
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.counts import stream_issue_counts
 from quayside.streaming.dedup import stream_dedup_landing_sales
+from quayside.streaming.loads import stream_product_load
 
 
 def land(spark, rows, schema, folder):
@@ -59,3 +62,21 @@ def test_dedup_drops_exact_repeats_only(spark, tmp_path):
     got = Counter(tuple(r) for r in kept.collect())
     assert got == Counter([a, b, c, changed, sale(4, 2, 8)])
     assert kept.where(F.col("raw_quantity").isNull()).count() == 1
+
+
+def test_product_stream_loads_what_a_replay_loads(spark, tmp_path):
+    odd = tables_dir("odd")
+    feed = spark.read.parquet(f"{odd}/landing_products.parquet")
+    folder, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    streamed = Warehouse(spark, str(tmp_path / "streamed"), seed=odd)
+    feed.where(F.col("batch_id") <= 300).coalesce(1).write.parquet(folder, mode="append")
+    stream_product_load(streamed, folder, checkpoint)
+    feed.where(F.col("batch_id") > 300).coalesce(1).write.parquet(folder, mode="append")
+    stream_product_load(streamed, folder, checkpoint)
+
+    replayed = Warehouse(spark, str(tmp_path / "replayed"), seed=odd)
+    replay_loads(replayed, ReplayInput(products=feed))
+    a = Counter(tuple(r) for r in streamed.table("dim_product", S.DIM_PRODUCT).collect())
+    b = Counter(tuple(r) for r in replayed.table("dim_product", S.DIM_PRODUCT).collect())
+    assert a == b
+    assert sum(a.values()) > spark.read.parquet(f"{odd}/dim_product.parquet").count()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
-from quayside.functions.arith import ratio_or_null
+from quayside.functions.arith import approx_distinct, ratio_or_null
 from quayside.functions.text import parse_int
 from quayside.operators.topk import top_k_per_group
 
@@ -66,11 +66,11 @@ def top_bad_values_by_rule(issues: DataFrame, k: int = 5) -> DataFrame:
                          "bad_value", "issues", "records")
 
 
-def approx_flagged_records_by_rule_month(issues: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_flagged_records_by_rule_month(issues: DataFrame) -> DataFrame:
     return issues.groupBy("table_name", "rule_violated",
                           F.trunc("detected_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("issues"),
-        F.approx_count_distinct("record_id", rsd).cast("long").alias("approx_records"))
+        approx_distinct("record_id").cast("long").alias("approx_records"))
 
 
 # ---- run log -----------------------------------------------------------

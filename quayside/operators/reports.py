@@ -18,7 +18,7 @@ from quayside import schemas as S
 from quayside.functions.dates import (
     DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_from_key, date_key, month_from_key,
 )
-from quayside.functions.arith import ratio_or_null
+from quayside.functions.arith import approx_distinct, ratio_or_null
 from quayside.operators.topk import top_k_per_group
 
 TIER_LOW = 2500
@@ -218,9 +218,9 @@ def product_name_variant_groups(dim_product: DataFrame) -> DataFrame:
     return g.where(F.size("names") >= 2)
 
 
-def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_month(fact: DataFrame) -> DataFrame:
     return fact.groupBy(month_of_key().alias("month_start")).agg(
-        F.approx_count_distinct("customer_key", rsd).cast("long").alias("approx_customers"),
+        approx_distinct("customer_key").cast("long").alias("approx_customers"),
         F.count(F.lit(1)).alias("lines"))
 
 

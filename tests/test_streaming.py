@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from quayside import schemas as S
+from quayside.plans import quality
 from quayside.plans.replay_jobs import ReplayInput, replay_loads
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.counts import stream_issue_counts
-from quayside.streaming.dedup import stream_dedup_landing_sales
+from quayside.streaming.counts import stream_issue_counts, stream_issue_counts_job
+from quayside.streaming.dedup import stream_dedup_landing_sales, stream_dedup_landing_sales_job
 from quayside.streaming.loads import stream_product_load
 
 
@@ -80,3 +81,20 @@ def test_product_stream_loads_what_a_replay_loads(spark, tmp_path):
     b = Counter(tuple(r) for r in replayed.table("dim_product", S.DIM_PRODUCT).collect())
     assert a == b
     assert sum(a.values()) > spark.read.parquet(f"{odd}/dim_product.parquet").count()
+
+
+def test_streamed_counts_end_equal_to_the_batch_summary(spark):
+    odd = tables_dir("odd")
+    cols = ["table_name", "rule_violated", "evaluation_date", "total_violations"]
+    streamed = Counter(tuple(r) for r in stream_issue_counts_job(spark, odd).select(*cols).collect())
+    batch = Counter(tuple(r) for r in quality.quality_summary(spark, odd).select(*cols).collect())
+    assert streamed == batch
+
+
+def test_streamed_dedup_keeps_each_distinct_row_once(spark):
+    odd = tables_dir("odd")
+    kept = Counter(tuple(r) for r in stream_dedup_landing_sales_job(spark, odd).collect())
+    landing = spark.read.parquet(f"{odd}/landing_sales.parquet").select(*S.LANDING_SALES.fieldNames())
+    distinct = Counter(tuple(r) for r in landing.distinct().collect())
+    assert kept == distinct
+    assert landing.count() > sum(distinct.values())

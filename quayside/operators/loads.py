@@ -200,8 +200,18 @@ FACT_RANK = ["order_id", "customer_key", "product_key", "date_key", "quantity",
 
 
 def skip_loaded_facts(amounts: DataFrame, facts: DataFrame) -> DataFrame:
-    """Drop lines whose (order_id, product_key) is already in the fact table."""
-    loaded = facts.select("order_id", "product_key").distinct()
+    """Drop lines whose (order_id, product_key) is already in the fact table.
+
+    Only facts of the incoming orders can match, so the fact keys are first
+    cut down to those orders with a semi join. For a daily batch the set of
+    incoming order ids is small and adaptive execution broadcasts it: the
+    fact table is then scanned (two columns) and filtered, never shuffled
+    whole.
+    """
+    incoming = amounts.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    loaded = (facts.select("order_id", "product_key")
+              .join(incoming, "order_id", "left_semi")
+              .distinct())
     return amounts.join(loaded, ["order_id", "product_key"], "left_anti")
 
 

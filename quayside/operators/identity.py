@@ -14,8 +14,9 @@ itself, and every round:
    remaining distance along chains.
 
 Labels only ever decrease, so rounds repeat until none changes, at which
-point every id carries the smallest id of its component. Each round is
-checkpointed to cut lineage.
+point every id carries the smallest id of its component. The memberships
+and each round's labels are checkpointed, which cuts lineage and keeps a
+round from recomputing the staged input.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ def connected_components(nodes: DataFrame, members: DataFrame, node: str,
     ``nodes`` lists every node once; ``members`` holds (key..., node) and links
     all nodes sharing a key.
     """
+    # Memberships are read twice per round: store them once instead of
+    # recomputing them (from staging) in every round.
+    members = members.checkpoint(eager=True)
     labels = nodes.select(F.col(node), F.col(node).alias("label")).checkpoint(eager=True)
     while True:
         by_key = members.join(labels, node).groupBy(*key).agg(F.min("label").alias("key_label"))

@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import tables_dir
 from quayside.operators.expand import expand_by_count
 from quayside.operators.identity import customer_identity_groups
 from quayside.operators.keys import assign_surrogate_keys
+from quayside.operators.staging import stage_customers
 from quayside.operators.topk import top_k_per_group
 
 
@@ -102,3 +105,12 @@ def test_identity_groups_match_union_find(spark):
                                          "clean_email string")
     got = {r.customer_id: (r.group_id, r.group_size) for r in customer_identity_groups(staged).collect()}
     assert got == _union_find(rows)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_identity_groups_of_the_customer_feed(spark, scale):
+    staged = stage_customers(spark.read.parquet(f"{tables_dir(scale)}/landing_customers.parquet"))
+    rows = [(r.customer_id, r.clean_name, r.clean_phone, r.clean_email) for r in
+            staged.select("customer_id", "clean_name", "clean_phone", "clean_email").collect()]
+    got = {r.customer_id: (r.group_id, r.group_size) for r in customer_identity_groups(staged).collect()}
+    assert got == _union_find(rows)

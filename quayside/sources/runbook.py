@@ -36,14 +36,19 @@ class RunBook:
         return self.wh.table("run_events", S.RUN_EVENTS)
 
     def _event(self, run_id: int, procedure: str, status: str, at: dt.datetime,
-               processed: int | None = None, rejected: int | None = None) -> None:
-        event_id = max_value(self.events(), "event_id") + 1
+               processed: int | None = None, rejected: int | None = None,
+               event_id: int | None = None) -> None:
+        if event_id is None:
+            event_id = max_value(self.events(), "event_id") + 1
         row = [(event_id, run_id, procedure, status, at, processed, rejected)]
         self.wh.append("run_events", self.spark.createDataFrame(row, S.RUN_EVENTS).coalesce(1))
 
     def start(self, procedure: str, at: dt.datetime | None = None) -> int:
-        run_id = max_value(self.events(), "run_id") + 1
-        self._event(run_id, procedure, S.STATUS_RUNNING, at or utc_now())
+        """Log a RUNNING event for a new run; both new ids come from one aggregate."""
+        top = self.events().agg(F.max("run_id").alias("run_id"), F.max("event_id").alias("event_id")).first()
+        run_id = int(top.run_id or 0) + 1
+        self._event(run_id, procedure, S.STATUS_RUNNING, at or utc_now(),
+                    event_id=int(top.event_id or 0) + 1)
         return run_id
 
     def succeed(self, run_id: int, procedure: str, processed: int | None, rejected: int | None,

@@ -47,11 +47,14 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
     Returns (batch_id, target_table, rows_added), written to the table
     ``replay_summary`` under ``tag``.
     """
-    spark = wh.spark
-    history = wh.table("quality_issues", S.QUALITY_ISSUES)
-    dim_c = wh.table("dim_customer", S.DIM_CUSTOMER)
-    dim_p = wh.table("dim_product", S.DIM_PRODUCT)
-    facts = wh.table("fact_sales", S.FACT_SALES)
+    # The state is read as it was before any write of this call: a call
+    # repeated after a stop part-way recomputes exactly what the first one
+    # did, and its already committed writes are then skipped by tag.
+    before = f"{tag}-"
+    history = wh.table("quality_issues", S.QUALITY_ISSUES, before)
+    dim_c = wh.table("dim_customer", S.DIM_CUSTOMER, before)
+    dim_p = wh.table("dim_product", S.DIM_PRODUCT, before)
+    facts = wh.table("fact_sales", S.FACT_SALES, before)
     results: dict[str, dict[str, DataFrame]] = {}
     staged: dict[str, DataFrame] = {}
     if landing.customers is not None:
@@ -88,7 +91,7 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
     procs = ([S.PROC_REFRESH] if as_refresh else []) + [PROCEDURES[k] for k in loads_in_order]
     # Run numbers follow batch order: a window over one row per batch.
     batches = batches.withColumn("_k", F.row_number().over(Window.orderBy(B)) - 1)
-    events = wh.table("run_events", S.RUN_EVENTS)
+    events = wh.table("run_events", S.RUN_EVENTS, before)
     run_base, event_base = max_value(events, "run_id"), max_value(events, "event_id")
     procs_col = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(p).alias("procedure_name"))
                           for j, p in enumerate(procs)])

@@ -55,8 +55,16 @@ class Warehouse:
         parts.sort()
         return [(f"{folder}/{base}", kind) for base, kind in parts]
 
-    def paths(self, name: str) -> list[str]:
+    @staticmethod
+    def _tag_of(path: str) -> str:
+        return path.rsplit("/", 1)[-1].split("-", 2)[2]
+
+    def paths(self, name: str, before_tag: str | None = None) -> list[str]:
+        """Folders making up a table; with ``before_tag``, as if no write whose
+        tag starts with it had happened."""
         parts = self._committed_parts(name)
+        if before_tag is not None:
+            parts = [(p, k) for p, k in parts if not self._tag_of(p).startswith(before_tag)]
         last_snap = max((i for i, (_, kind) in enumerate(parts) if kind == "snap"), default=-1)
         if last_snap >= 0:
             return [p for p, _ in parts[last_snap:]]
@@ -69,9 +77,15 @@ class Warehouse:
         return bool(self.paths(name))
 
     # ---- reads and writes ---------------------------------------------
-    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current contents of a table; empty with ``schema`` when it has none."""
-        paths = self.paths(name)
+    def table(self, name: str, schema: T.StructType | None = None,
+              before_tag: str | None = None) -> DataFrame:
+        """The current contents of a table; empty with ``schema`` when it has none.
+
+        ``before_tag`` reads the table as it was before the writes tagged
+        with that prefix, so a restarted step sees the state its first
+        attempt saw.
+        """
+        paths = self.paths(name, before_tag)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name} does not exist in {self.root}")
@@ -88,8 +102,7 @@ class Warehouse:
         """Committed writes of a table whose tag starts with ``tag_prefix``."""
         out = []
         for path, _ in self._committed_parts(name):
-            tag = path.rsplit("/", 1)[-1].split("-", 2)[2]
-            if tag.startswith(tag_prefix):
+            if self._tag_of(path).startswith(tag_prefix):
                 out.append(path)
         return out
 

@@ -3,7 +3,8 @@
 Replaying landing batches in one pass must leave the warehouse exactly as a
 refresh per batch, in batch order, would: the same dimension and fact rows
 with the same surrogate keys, the same audit rows under the same run ids and
-the same per-run counts.
+the same per-run counts. A replay stopped part-way and run again must end
+as one uninterrupted replay.
 """
 
 import datetime as dt
@@ -135,3 +136,30 @@ def test_made_up_rows_load_in_the_right_batch(replayed):
     facts = replayed.table("fact_sales", S.FACT_SALES).where(F.col("order_id").isin(990001, 990002))
     assert sorted((r.order_id, r.quantity, str(r.revenue)) for r in facts.collect()) == \
         [(990001, 2, "5.00"), (990002, 1, "4.00")]
+
+
+class StopsBeforeRunEvents(Warehouse):
+    """A warehouse whose first write of run events fails, as a stop part-way would."""
+
+    stopped = False
+
+    def append(self, name, df, tag=None):
+        if name == "run_events" and not self.stopped:
+            self.stopped = True
+            raise RuntimeError("stopped")
+        return super().append(name, df, tag)
+
+
+def test_replay_repeated_after_a_stop_ends_as_one_replay(spark, seed, replayed, tmp_path):
+    wh = StopsBeforeRunEvents(spark, str(tmp_path / "stopped"), seed=seed)
+    with pytest.raises(RuntimeError):
+        batch_by_batch_refresh(wh, PARAMS)
+    assert wh.has("fact_sales") and len(wh.tagged_paths("fact_sales", "batch-refresh")) == 1
+    batch_by_batch_refresh(wh, PARAMS)
+    for name, schema, drop in [("dim_customer", S.DIM_CUSTOMER, []), ("dim_product", S.DIM_PRODUCT, []),
+                               ("fact_sales", S.FACT_SALES, []),
+                               ("quality_issues", S.QUALITY_ISSUES, ["issue_id", "detected_date"]),
+                               ("run_events", S.RUN_EVENTS, ["event_time"])]:
+        a = spark_rows(wh.table(name, schema).drop(*drop))
+        b = spark_rows(replayed.table(name, schema).drop(*drop))
+        assert a == b, (name, diff(a, b))

@@ -54,7 +54,9 @@ def replay_customers(staged: DataFrame, history: DataFrame, dim: DataFrame,
     run. Returns ``hits`` (with batch_id), ``new_rows`` (with batch_id, keys
     assigned) and ``runs`` (processed/rejected per batch).
     """
-    hits = rules.customer_load_hits(staged, within=[B]).select(B, "customer_id", *HIT_COLUMNS)
+    # Hits feed the audit rows, the block list and the run counts: stored once.
+    hits = (rules.customer_load_hits(staged, within=[B]).select(B, "customer_id", *HIT_COLUMNS)
+            .checkpoint(eager=True))
     given_blocked = (history.where(F.col("table_name") == S.STG_CUSTOMERS)
                      .select(parse_int("record_id").alias("customer_id"))
                      .where(F.col("customer_id").isNotNull()))
@@ -173,9 +175,11 @@ def replay_sales(staged: DataFrame, dim_customer: DataFrame, dim_product: DataFr
                .withColumn("customer_key", F.when(has_customer, F.col("customer_key")))
                .withColumn("product_key", F.when(has_product, F.col("product_key")))
                .drop("_customer_id_from", "_product_id_from"))
-    hits = evaluate_rules(checked, sales_rules(check), S.STG_SALES, int_text("order_id"),
+    # The lookups and verdict feed the hits, the new facts and the run
+    # counts: stored once instead of re-joining the feed for each.
+    judged = checked.withColumn("reasons", loads.sales_reasons(check)).checkpoint(eager=True)
+    hits = evaluate_rules(judged, sales_rules(check), S.STG_SALES, int_text("order_id"),
                           keep=[B]).select(B, *HIT_COLUMNS)
-    judged = checked.withColumn("reasons", loads.sales_reasons(check))
     accepted = judged.where(F.size("reasons") == 0)
     amounts = loads.fact_amounts(accepted, cost_ratio, keep=[B])
     fresh = loads.skip_loaded_facts(amounts, facts)

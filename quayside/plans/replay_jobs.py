@@ -50,6 +50,7 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
     # The state is read as it was before any write of this call: a call
     # repeated after a stop part-way recomputes exactly what the first one
     # did, and its already committed writes are then skipped by tag.
+    spark = wh.spark
     before = f"{tag}-"
     history = wh.table("quality_issues", S.QUALITY_ISSUES, before)
     dim_c = wh.table("dim_customer", S.DIM_CUSTOMER, before)
@@ -107,7 +108,7 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
         h = h.select("run_id", "table_name", "record_id", "rule_violated", "bad_value")
         hits = h if hits is None else hits.unionByName(h)
     issue_base = max_value(history, "issue_id")
-    wh.append("quality_issues", hits.select(
+    issues_path = wh.append("quality_issues", hits.select(
         (F.lit(issue_base + 1) + F.monotonically_increasing_id()).cast("long").alias("issue_id"),
         "run_id", "table_name", F.col("record_id").cast("string"), "rule_violated",
         F.col("bad_value").cast("string"), F.lit(params.as_of).cast("timestamp_ntz").alias("detected_date")),
@@ -122,7 +123,8 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
         counted = new_rows.groupBy(B).agg(F.count(F.lit(1)).alias("rows_added")) \
             .select(B, F.lit(target).alias("target_table"), "rows_added")
         summary = counted if summary is None else summary.unionByName(counted)
-    issue_counts = (hits.join(runs.select("run_id", B), "run_id").groupBy(B)
+    logged = spark.read.schema(S.QUALITY_ISSUES).parquet(issues_path)
+    issue_counts = (logged.join(runs.select("run_id", B), "run_id").groupBy(B)
                     .agg(F.count(F.lit(1)).alias("rows_added"))
                     .select(B, F.lit("quality_issues").alias("target_table"), "rows_added"))
     summary = summary.unionByName(issue_counts)

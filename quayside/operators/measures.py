@@ -107,8 +107,7 @@ def issue_mom_variance(issues: DataFrame, start: dt.date = DEFAULT_CALENDAR_STAR
                        end: dt.date = DEFAULT_CALENDAR_END) -> DataFrame:
     monthly = issues.groupBy(F.trunc("detected_date", "month").alias("month_start")) \
         .agg(F.count(F.lit(1)).alias("issues"))
-    return month_over_month(monthly, "issues", [], start, end, F.lit(0).cast("long")) \
-        .withColumnRenamed("prev_issues", "prev_issues")
+    return month_over_month(monthly, "issues", [], start, end, F.lit(0).cast("long"))
 
 
 def issue_mom_variance_by_rule(issues: DataFrame, start: dt.date = DEFAULT_CALENDAR_START,

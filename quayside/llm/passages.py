@@ -33,8 +33,13 @@ ANCHOR = 16
 # An anchor's strings start at most this far before it.
 REACH = LENGTH - ANCHOR
 MIX, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+# The surroundings as words of eight bytes, each hashed with a factor of its own.
+PARTS = np.array([*range(0, REACH + LENGTH - 8, 8), REACH + LENGTH - 8])
+PART_FACTORS = np.random.default_rng(1).integers(0, 2**63, len(PARTS), np.uint64) * np.uint64(2) + np.uint64(1)
 # Anchors or strings that one task compares at a time, about.
-ANCHORS_PER_GROUP, EDGES_PER_GROUP = 1_000_000, 40_000
+ANCHORS_PER_GROUP, EDGES_PER_GROUP = 400_000, 15_000
+# Rows that a task unpacks at a time.
+ROWS = 1000
 NO_ID = 2**63 - 1
 
 
@@ -56,20 +61,21 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     words = _words(data)
-    short = words[:-8] * MIX ^ words[8:] * MIX2
-    short ^= short >> np.uint64(29)
-    short *= MIX2
+    rank = ((words[:-8] * MIX ^ words[8:] * MIX2) >> np.uint64(32)).astype(np.uint32)
+    edge = np.zeros(REACH, np.uint32)
+    lowest = np.concatenate((edge, _slide(rank, REACH + 1, np.minimum), edge))
+    places = np.flatnonzero(_slide(lowest, REACH + 1, np.maximum) == rank)
+    short = words[places] * MIX2 ^ words[places + 8] * MIX
+    short = (short ^ short >> np.uint64(29)) * MIX2
     short ^= short >> np.uint64(32)
-    lowest = np.pad(_slide(short, REACH + 1, np.minimum), REACH)
-    places = np.flatnonzero(_slide(lowest, REACH + 1, np.maximum) == short)
     # Zeros stand for what lies beyond the text; its length there tells them from real ones.
-    around = _words(np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(LENGTH, np.uint8)]))
+    around = _words(np.concatenate((np.zeros(REACH, np.uint8), data, np.zeros(LENGTH, np.uint8))))
     beyond = np.minimum(places, REACH) * 64 + np.minimum(len(data) - places, LENGTH)
-    wide = beyond.astype(np.uint64)
-    for at in [*range(0, REACH + LENGTH - 8, 8), REACH + LENGTH - 8]:
-        wide = (wide ^ around[places + at]) * MIX
-        wide ^= wide >> np.uint64(31)
-    return places, short[places], wide
+    parts = around[places[:, None] + PARTS]
+    parts = (parts ^ parts >> np.uint64(32)) * MIX
+    parts ^= parts >> np.uint64(29)
+    wide = (parts * PART_FACTORS).sum(axis=1) + beyond.astype(np.uint64) * MIX2
+    return places, short, wide
 
 
 def equal_strings(data: np.ndarray, starts: np.ndarray, length: int = LENGTH, shallow: int = 16) -> np.ndarray:
@@ -157,6 +163,12 @@ def _compare_edges(group: pd.DataFrame) -> pd.DataFrame:
     return starts.groupby(run).agg(id=("id", "first"), first=("start", "min"), last=("start", "max"))
 
 
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for i in range(0, len(batch), ROWS):
+            yield batch.iloc[i:i + ROWS]
+
+
 def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8)
 
@@ -206,7 +218,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     edge_groups = 1 + edges.count() // EDGES_PER_GROUP
 
     def cut_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             rows = []
             for own, raw, wanted in zip(batch["id"], batch["bytes"], batch["edges"], strict=True):
                 data = _unpack(raw)
@@ -229,7 +241,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                .join(runs.groupBy("id").agg(F.collect_list(F.array("first", "last")).alias("runs")), "id", "full"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             rows = []
             for own, raw, copy, again, runs_of in zip(
                     batch["id"], batch["bytes"], batch["copy"], batch["repeats"], batch["runs"], strict=True):

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from quayside.llm.storage import corpus_table, stored
 
 CENTROIDS = 64
-# A task scores up to about this many queries against this many vectors.
-QUERY_BLOCK, VECTOR_BLOCK = 4096, 2048
+# A task scores up to about this many queries against this many vectors, some queries at a time.
+QUERY_BLOCK, VECTOR_BLOCK, QUERY_SLICE = 1024, 32_768, 256
 
 
 def _nearest(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -102,27 +102,30 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 def _best(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best of a block of vectors for each query, among the cells the query probes."""
-    columns = ["query_id", "vec_id", "score"]
+    out = [pd.DataFrame(columns=["query_id", "vec_id", "score"])]
     if queries.empty or block.empty:
-        return pd.DataFrame(columns=columns)
+        return out[0]
     block = block.sort_values(["cell", "vec_id"])
-    ids, vectors, asked = block["vec_id"].to_numpy(), np.stack(block["vector"]), np.stack(queries["vector"])
-    probed = np.stack([np.frombuffer(p, np.uint8) for p in queries["probed"]])
-    scores = np.full((len(asked), len(ids)), -np.inf)
+    ids, vectors = block["vec_id"].to_numpy(), np.stack(block["vector"])
     cells, starts = np.unique(block["cell"].to_numpy(), return_index=True)
-    for cell, start, end in zip(cells.tolist(), starts, [*starts[1:], len(ids)], strict=True):
-        rows = np.flatnonzero(probed[:, cell >> 3] >> (cell & 7) & 1)
-        scores[rows, start:end] = asked[rows] @ vectors[start:end].T
-    scores[queries["query_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
-    least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(asked), -np.inf)
-    out = []
-    for query, vector, row, limit in zip(queries["query_id"], asked, scores, least, strict=True):
-        # Matrix products may round equal scores apart, so near ties are summed again alike.
-        close = np.flatnonzero((row >= limit - 1e-9 * (1 + abs(limit))) & (row > -np.inf)) if limit > -np.inf else np.flatnonzero(row > -np.inf)
-        exact = (vectors[close] * vector).sum(axis=1)
-        top = np.lexsort((ids[close], -exact))[:k]
-        out.append(pd.DataFrame({"query_id": query, "vec_id": ids[close][top], "score": exact[top]}))
-    return pd.concat(out)
+    ends = [*starts[1:], len(ids)]
+    for i in range(0, len(queries), QUERY_SLICE):
+        some = queries.iloc[i:i + QUERY_SLICE]
+        own, asked = some["query_id"].to_numpy(), np.stack(some["vector"])
+        probed = np.stack([np.frombuffer(p, np.uint8) for p in some["probed"]])
+        scores = np.full((len(asked), len(ids)), -np.inf)
+        for cell, start, end in zip(cells.tolist(), starts, ends, strict=True):
+            rows = np.flatnonzero(probed[:, cell >> 3] >> (cell & 7) & 1)
+            scores[rows, start:end] = asked[rows] @ vectors[start:end].T
+        scores[own[:, None] == ids[None, :]] = -np.inf
+        for query, vector, row in zip(own, asked, scores, strict=True):
+            limit = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+            # Matrix products may round equal scores apart, so near ties are summed again alike.
+            close = np.flatnonzero((row > -np.inf) & (row >= limit - 1e-9 * max(1.0, np.abs(vector).sum())))
+            exact = (vectors[close] * vector).sum(axis=1)
+            top = np.lexsort((ids[close], -exact))[:k]
+            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[close][top], "score": exact[top]}))
+    return pd.concat([o for o in out if len(o)] or out)
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, probed_share: float = 0.5) -> DataFrame:

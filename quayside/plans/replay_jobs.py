@@ -14,6 +14,7 @@ restarted stream does for its last micro-batch) writes nothing twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,12 +42,14 @@ class ReplayInput:
 
 
 def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadParams(),
-                 tag: str = "replay", as_refresh: bool = False) -> DataFrame:
+                 tag: str | None = None, as_refresh: bool = False) -> DataFrame:
     """Load every landing batch of the given feeds in batch order; rows added per batch.
 
     Returns (batch_id, target_table, rows_added), written to the table
-    ``replay_summary`` under ``tag``.
+    ``replay_summary``. Pass the ``tag`` of an interrupted call to finish that call;
+    without one every call loads anew.
     """
+    tag = tag or f"replay-{uuid.uuid4().hex[:12]}"
     # The state is read as it was before any write of this call: a call
     # repeated after a stop part-way recomputes exactly what the first one
     # did, and its already committed writes are then skipped by tag.
@@ -162,7 +165,7 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
 
 
 def batch_by_batch_refresh(wh: Warehouse, params: LoadParams = LoadParams(),
-                           tag: str = "batch-refresh") -> DataFrame:
+                           tag: str | None = None) -> DataFrame:
     """Replay the whole landing history as one refresh per batch_id, in order."""
     return replay_loads(wh, ReplayInput(wh.table("landing_customers"), wh.table("landing_products"),
                                         wh.table("landing_sales")), params, tag, as_refresh=True)

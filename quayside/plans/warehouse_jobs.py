@@ -63,7 +63,7 @@ def _logged(wh: Warehouse, procedure: str, table_name: str, body):
     try:
         return body(book, run_id)
     except Exception as exc:
-        book.fail(run_id, procedure, str(exc)[:4000], table_name)
+        book.fail(run_id, procedure, str(exc), table_name)
         raise
 
 

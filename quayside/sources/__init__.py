@@ -1,6 +1,6 @@
 """Sources and sinks: Parquet tables, CSV feed files and the warehouse store."""
 
-from quayside.sources.tables import land_raw, read_csv_feed, read_table, table_path
+from quayside.sources.tables import read_csv_feed, read_table, table_path
 from quayside.sources.warehouse import Warehouse
 
-__all__ = ["Warehouse", "land_raw", "read_csv_feed", "read_table", "table_path"]
+__all__ = ["Warehouse", "read_csv_feed", "read_table", "table_path"]

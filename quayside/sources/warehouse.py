@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quayside.sources.tables import spread_thin_scan, table_path
+from quayside.sources.tables import table_path
 
 
 class Warehouse:
@@ -96,7 +96,7 @@ class Warehouse:
         df = reader.parquet(*paths)
         if schema is not None:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        return spread_thin_scan(df)
+        return df
 
     def tagged_paths(self, name: str, tag_prefix: str) -> list[str]:
         """Committed writes of a table whose tag starts with ``tag_prefix``."""

@@ -4,8 +4,8 @@ A stateful streaming aggregation counts rows per (table, rule, detection
 day). There is no watermark: a late row must still count, however old its
 detection day, and the state stays small because it holds one row per
 table, rule and day. After each micro-batch the complete counts replace the
-``issue_counts`` table under a tag naming the epoch, so a restarted epoch
-does not write twice and the checkpoint keeps rows from counting twice.
+``issue_counts`` table. A restarted epoch writes the same counts again, and the checkpoint
+keeps rows from counting twice.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def stream_issue_counts(wh: Warehouse, issues_path: str, checkpoint: str,
     counts = issue_count_stream(parquet_stream(wh.spark, issues_path, S.QUALITY_ISSUES))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        wh.replace("issue_counts", batch, tag=f"{name}-e{epoch_id}")
+        wh.replace("issue_counts", batch)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True)

@@ -1,14 +1,13 @@
 """Drop exact re-deliveries from the order-line feed as it streams in.
 
-Rows are keyed by all eight columns, NULLs equal and text exact. The
-watermark on ``landed_at`` lets Spark forget a key once arrivals have moved
-past it: a re-delivery is equal in every column, its ``landed_at`` included,
-so it can only repeat a key that is still within the watermark delay. The
-feed arrives in ``landed_at`` order; the delay is the disorder tolerated.
+Each micro-batch drops its own repeats and the rows already kept, however
+late they arrive, so no first-time row is lost and no state has to be held.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,34 +16,37 @@ from quayside.plans.common import working_warehouse
 from quayside.session import new_scratch_path
 from quayside.sources.tables import table_path
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.loads import appended_by
+from quayside.streaming.loads import appended_by, stream_tag
 from quayside.streaming.sources import parquet_stream
 
-DEFAULT_DELAY = "7 days"
-
+def unseen(batch: DataFrame, kept: DataFrame) -> DataFrame:
+    """Distinct rows of ``batch`` that ``kept`` does not hold, NULLs equal and text exact.
 
-def deduplicated(landing: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """First occurrence of every distinct row. The watermark needs a zoned timestamp,
-    so it runs on ``landed_at`` read in the session zone, which maps one to one."""
-    cols = landing.columns
-    timed = landing.withColumn("_event_time", F.col("landed_at").cast("timestamp"))
-    return (timed.withWatermark("_event_time", delay)
-            .dropDuplicates([*cols, "_event_time"])
-            .select(*cols))
+    Copies are equal in ``landed_at`` too, so only kept rows from the batch's own
+    time span are read.
+    """
+    first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if first is None:
+        return batch
+    ends = [F.lit(str(t)).cast(batch.schema["landed_at"].dataType) for t in (first, last)]
+    span = kept.where(F.col("landed_at").between(*ends)).alias("kept")
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"kept.{c}")) for c in batch.columns])
+    return batch.dropDuplicates().alias("new").join(span, same, "left_anti")
 
 
 def stream_dedup_landing_sales(wh: Warehouse, landing_path: str, checkpoint: str,
-                               name: str = "stream-dedup-sales", delay: str = DEFAULT_DELAY) -> DataFrame:
-    kept = deduplicated(parquet_stream(wh.spark, landing_path, S.LANDING_SALES), delay)
+                               name: str = "stream-dedup-sales") -> DataFrame:
+    source, table = parquet_stream(wh.spark, landing_path, S.LANDING_SALES), "landing_sales_deduplicated"
 
     def keep(batch: DataFrame, epoch_id: int) -> None:
-        wh.append("landing_sales_deduplicated", batch, tag=f"{name}-e{epoch_id}")
+        tag = f"{stream_tag(name, checkpoint)}-e{epoch_id}"
+        wh.append(table, unseen(batch, wh.table(table, S.LANDING_SALES, tag)), tag=tag)
 
-    query = (kept.writeStream.outputMode("append").foreachBatch(keep)
+    query = (source.writeStream.foreachBatch(keep)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
              .queryName(name).start())
     query.awaitTermination()
-    return appended_by(wh, "landing_sales_deduplicated", name, S.LANDING_SALES)
+    return appended_by(wh, table, name, S.LANDING_SALES)
 
 
 def stream_dedup_landing_sales_job(spark: SparkSession, root: str) -> DataFrame:

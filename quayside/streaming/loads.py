@@ -10,6 +10,8 @@ a batch: a replayed epoch finds its tagged writes and does not repeat them.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schemas as S
@@ -22,13 +24,18 @@ from quayside.sources.warehouse import Warehouse
 from quayside.streaming.sources import parquet_stream
 
 
+def stream_tag(name: str, checkpoint: str) -> str:
+    """Marks the writes of one stream; a new checkpoint is a new stream, whose epochs start over."""
+    return f"{name}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
+
+
 def run_load_stream(wh: Warehouse, source: DataFrame, feed: str, checkpoint: str,
                     name: str, params: LoadParams = LoadParams()) -> None:
     """Consume everything available on ``source`` (a landing stream of ``feed``) and stop."""
     def load_epoch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        replay_loads(wh, ReplayInput(**{feed: batch}), params, tag=f"{name}-e{epoch_id}")
+        replay_loads(wh, ReplayInput(**{feed: batch}), params, tag=f"{stream_tag(name, checkpoint)}-e{epoch_id}")
 
     query = (source.writeStream.foreachBatch(load_epoch)
              .option("checkpointLocation", checkpoint)
@@ -40,7 +47,7 @@ def run_load_stream(wh: Warehouse, source: DataFrame, feed: str, checkpoint: str
 
 def appended_by(wh: Warehouse, table: str, name: str, schema) -> DataFrame:
     """All rows a stream ``name`` appended to ``table``."""
-    paths = wh.tagged_paths(table, f"{name}-e")
+    paths = wh.tagged_paths(table, f"{name}-")
     if not paths:
         return wh.spark.createDataFrame([], schema)
     return wh.spark.read.schema(schema).parquet(*paths)

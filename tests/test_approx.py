@@ -7,8 +7,7 @@ target rank.
 
 import pytest
 
-from compare import duck
-from conftest import tables_dir
+from compare import duck, tables_dir
 from quayside.plans import quality, star
 
 SCALES = ["sf0.01", "odd"]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from compare import tables_dir
 from quayside.operators.expand import expand_by_count
 from quayside.operators.identity import customer_identity_groups
 from quayside.operators.keys import assign_surrogate_keys

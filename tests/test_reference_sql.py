@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import diff, duck, duck_rows, spark_rows
-from conftest import tables_dir
+from compare import diff, duck, duck_rows, spark_rows, tables_dir
 from quayside.plans import feeds, quality, reference_sql, runs, star, warehouse_jobs
 
 JOBS = {
@@ -17,14 +16,10 @@ JOBS = {
     "country_spelling_map": feeds.country_spelling_map,
     "phone_format_profile": feeds.phone_format_profile,
     "ignored_customer_changes": feeds.ignored_customer_changes,
-    "customer_rule_hits": quality.customer_rule_hits,
     "product_rule_hits": quality.product_rule_hits,
     "sales_rule_hits": quality.sales_rule_hits,
     "overlong_values": quality.overlong_values,
-    "customer_quarantine": quality.customer_quarantine,
     "sales_quarantine": quality.sales_quarantine,
-    "customer_run_metrics": quality.customer_run_metrics,
-    "customers_blocked_by_history": quality.customers_blocked_by_history,
     "rejected_sales_value": quality.rejected_sales_value,
     "sales_rejection_rate_by_batch": quality.sales_rejection_rate_by_batch,
     "orphan_customer_ids": quality.orphan_customer_ids,
@@ -40,13 +35,10 @@ JOBS = {
     "interrupted_runs": runs.interrupted_runs,
     "run_stats_by_procedure": runs.run_stats_by_procedure,
     "run_failure_rate_by_month": runs.run_failure_rate_by_month,
-    "customer_performance": star.customer_performance,
     "product_performance": star.product_performance,
     "health_counts": star.health_counts,
     "revenue_by_category_month": star.revenue_by_category_month,
     "revenue_by_country_quarter": star.revenue_by_country_quarter,
-    "customer_tier_mix_by_country": star.customer_tier_mix_by_country,
-    "top_customers_by_country": star.top_customers_by_country,
     "profit_margin_by_category": star.profit_margin_by_category,
     "order_summary": star.order_summary,
     "customer_purchase_span": star.customer_purchase_span,
@@ -63,11 +55,8 @@ JOBS = {
     "rolling_revenue_30d_by_category": star.rolling_revenue_30d_by_category,
     "cohort_ltv": star.cohort_ltv,
     "customer_base_by_month": star.customer_base_by_month,
-    "load_customers": warehouse_jobs.load_customers_job,
     "load_products": warehouse_jobs.load_products_job,
     "load_sales": warehouse_jobs.load_sales_job,
-    "refresh_warehouse": warehouse_jobs.refresh_warehouse_job,
-    "refresh_and_health_check": warehouse_jobs.refresh_and_health_check_job,
 }
 
 

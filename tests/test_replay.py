@@ -13,8 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff, spark_rows
-from conftest import tables_dir
+from compare import diff, spark_rows, tables_dir
 from quayside import schemas as S
 from quayside.plans.replay_jobs import batch_by_batch_refresh
 from quayside.plans.warehouse_jobs import LoadParams, refresh_warehouse

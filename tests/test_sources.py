@@ -1,28 +1,9 @@
-"""Table sources: spreading thin scans and reading CSV feed files."""
+"""Reading CSV feed files."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from quayside import schemas as S
-from quayside.sources.tables import read_csv_feed, spread_thin_scan
-
-
-def test_thin_scan_is_spread_only_when_worth_it(spark, tmp_path):
-    one = str(tmp_path / "one")
-    spark.range(20000).select(F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("h")) \
-        .coalesce(1).write.parquet(one)
-    scan = spark.read.parquet(one)
-    target = spark.sparkContext.defaultParallelism
-    assert scan.rdd.getNumPartitions() < target
-    spread = spread_thin_scan(scan, min_bytes=1)
-    assert spread.rdd.getNumPartitions() == target
-    assert spread.count() == 20000
-    assert spread_thin_scan(scan, min_bytes=1 << 40).rdd.getNumPartitions() == scan.rdd.getNumPartitions()
-    many = str(tmp_path / "many")
-    spark.range(20000).repartition(target * 2).write.parquet(many)
-    wide = spark.read.parquet(many)
-    assert spread_thin_scan(wide, min_bytes=1).rdd.getNumPartitions() == wide.rdd.getNumPartitions()
+from quayside.sources.tables import read_csv_feed
 
 
 HEADER = '"raw_order_id","raw_customer_id","raw_product_id","raw_sale_date","raw_quantity","raw_price","batch_id","landed_at"'

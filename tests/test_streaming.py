@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from compare import tables_dir
 from quayside import schemas as S
 from quayside.plans import quality
 from quayside.plans.replay_jobs import ReplayInput, replay_loads
@@ -65,6 +65,27 @@ def test_dedup_drops_exact_repeats_only(spark, tmp_path):
     assert kept.where(F.col("raw_quantity").isNull()).count() == 1
 
 
+def test_dedup_keeps_first_time_rows_that_land_late(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    folder, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    late, current = sale(1, 1, 1), sale(2, 1, 20)
+    land(spark, [current], S.LANDING_SALES, folder)
+    stream_dedup_landing_sales(wh, folder, checkpoint)
+    land(spark, [late, current], S.LANDING_SALES, folder)
+    kept = stream_dedup_landing_sales(wh, folder, checkpoint)
+    assert Counter(tuple(r) for r in kept.collect()) == Counter([late, current])
+
+
+def test_a_second_replay_loads_new_rows(spark, tmp_path):
+    odd = tables_dir("odd")
+    feed = spark.read.parquet(f"{odd}/landing_products.parquet")
+    wh = Warehouse(spark, str(tmp_path / "wh"), seed=odd)
+    replay_loads(wh, ReplayInput(products=feed.where("batch_id <= 300")))
+    first = wh.table("dim_product").count()
+    replay_loads(wh, ReplayInput(products=feed.where("batch_id > 300")))
+    assert wh.table("dim_product").count() > first
+
+
 def test_product_stream_loads_what_a_replay_loads(spark, tmp_path):
     odd = tables_dir("odd")
     feed = spark.read.parquet(f"{odd}/landing_products.parquet")

@@ -107,6 +107,14 @@ def run_log(events: DataFrame) -> DataFrame:
         duration.cast("long").alias("duration_seconds"))
 
 
+def load_errors(errors: DataFrame, log: DataFrame) -> DataFrame:
+    """Every logged error with the run it belongs to, if that run is in the log."""
+    runs = log.select("run_id", "procedure_name", "run_date", "status", "duration_seconds")
+    return errors.join(runs, "run_id", "left").select(
+        "error_id", "run_id", "procedure_name", "run_date", "status", "duration_seconds",
+        "error_type", "error_message", "table_name", "record_id", "log_time")
+
+
 def interrupted_runs(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Runs with a RUNNING event and no end event, with how long they have been open."""
     ev = distinct_events(events)

@@ -158,16 +158,24 @@ def rolling_revenue(fact: DataFrame, days: int = 30, start: dt.date = DEFAULT_CA
             .select(*by, "full_date", "rolling_revenue"))
 
 
-def cohort_ltv(fact: DataFrame) -> DataFrame:
-    """Revenue per first-purchase month cohort and activity month, with its running total."""
-    monthly = fact.groupBy("customer_key", month_of_key().alias("activity_month")) \
+def cohort_ltv(fact: DataFrame, lines: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Revenue per first-purchase month cohort and activity month, with its running total.
+
+    ``lines`` is a slice of ``fact`` whose revenue counts, with the attributes ``by`` attached.
+    A customer's cohort comes from all of ``fact``, so slicing never moves anyone.
+    """
+    monthly = (fact if lines is None else lines).groupBy(*by, "customer_key", month_of_key().alias("activity_month")) \
         .agg(F.sum("revenue").alias("revenue"))
-    first = Window.partitionBy("customer_key")
-    with_cohort = monthly.withColumn("cohort_month", F.min("activity_month").over(first))
-    cells = with_cohort.groupBy("cohort_month", "activity_month").agg(
+    if lines is None:
+        first = Window.partitionBy("customer_key")
+        with_cohort = monthly.withColumn("cohort_month", F.min("activity_month").over(first))
+    else:
+        firsts = fact.groupBy("customer_key").agg(F.min(month_of_key()).alias("cohort_month"))
+        with_cohort = monthly.where(F.col("activity_month").isNotNull()).join(firsts, "customer_key")
+    cells = with_cohort.groupBy(*by, "cohort_month", "activity_month").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-    running = Window.partitionBy("cohort_month").orderBy("activity_month") \
+    running = Window.partitionBy(*by, "cohort_month").orderBy("activity_month") \
         .rowsBetween(Window.unboundedPreceding, 0)
     return cells.withColumn("cumulative_revenue",
                             F.sum("revenue").over(running).cast("decimal(28,2)"))

@@ -133,5 +133,17 @@ def cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
     return measures.cohort_ltv(_fact(spark, root))
 
 
+def cohort_ltv_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's new customers go on to spend, per customer country."""
+    fact, dims = _fact(spark, root), {"customer": Dimension(table(spark, root, "dim_customer"), "customer_key")}
+    return measures.cohort_ltv(fact, slice_star(fact, dims, by={"customer": ["country"]}), ["country"])
+
+
+def cohort_ltv_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's new customers go on to spend, per product category."""
+    fact, dims = _fact(spark, root), {"product": Dimension(table(spark, root, "dim_product"), "product_key")}
+    return measures.cohort_ltv(fact, slice_star(fact, dims, by={"product": ["category"]}), ["category"])
+
+
 def customer_base_by_month(spark: SparkSession, root: str) -> DataFrame:
     return measures.customer_base_by_month(_fact(spark, root))

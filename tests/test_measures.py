@@ -160,3 +160,13 @@ def test_rolling_and_month_over_month_by_group(spark):
            measures.monthly_revenue_mom(sliced, dt.date(2024, 1, 1), dt.date(2024, 3, 1), by=["country"]).collect()}
     assert mom[("KE", 2)] == (Decimal("5.00"), -0.5)
     assert mom[("UG", 3)] == (Decimal("0.00"), 0.0)
+
+
+def test_slicing_leaves_cohorts_unchanged(spark):
+    fact = spark.createDataFrame(
+        [(1, 10, 20240105, 5), (1, 11, 20240210, 7), (2, 11, 20240201, 3)],
+        "customer_key long, product_key long, date_key int, revenue int")
+    lines = fact.where("product_key = 11").withColumn("category", F.lit("tools"))
+    got = {tuple(map(str, r)) for r in measures.cohort_ltv(fact, lines, ["category"]).collect()}
+    assert got == {("tools", "2024-01-01", "2024-02-01", "1", "7.00", "7.00"),
+                   ("tools", "2024-02-01", "2024-02-01", "1", "3.00", "3.00")}

@@ -152,9 +152,9 @@ class StopsBeforeRunEvents(Warehouse):
 def test_replay_repeated_after_a_stop_ends_as_one_replay(spark, seed, replayed, tmp_path):
     wh = StopsBeforeRunEvents(spark, str(tmp_path / "stopped"), seed=seed)
     with pytest.raises(RuntimeError):
-        batch_by_batch_refresh(wh, PARAMS)
+        batch_by_batch_refresh(wh, PARAMS, tag="batch-refresh")
     assert wh.has("fact_sales") and len(wh.tagged_paths("fact_sales", "batch-refresh")) == 1
-    batch_by_batch_refresh(wh, PARAMS)
+    batch_by_batch_refresh(wh, PARAMS, tag="batch-refresh")
     for name, schema, drop in [("dim_customer", S.DIM_CUSTOMER, []), ("dim_product", S.DIM_PRODUCT, []),
                                ("fact_sales", S.FACT_SALES, []),
                                ("quality_issues", S.QUALITY_ISSUES, ["issue_id", "detected_date"]),

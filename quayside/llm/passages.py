@@ -125,8 +125,13 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int = LENGTH, sh
 
 
 def _compare_anchors(group: pd.DataFrame) -> pd.DataFrame:
-    """Which surroundings a smaller document has too, and which must be told apart string by string."""
+    """Which surroundings a smaller document has too, and which must be told apart string by string.
+
+    Groups without short hashes hold repeats that are known already.
+    """
     short, wide, ids = (np.frombuffer(b"".join(group[c]), t) for c, t in (("short", "<u4"), ("wide", "<u8"), ("ids", "<i8")))
+    if not len(short):
+        return pd.DataFrame({"id": ids, "wide": wide.view(np.int64), "edge": False})
     order = np.lexsort((ids, wide, short))
     short, wide, ids = short[order], wide[order], ids[order]
     new_short = np.r_[True, short[1:] != short[:-1]]
@@ -163,6 +168,15 @@ def _compare_edges(group: pd.DataFrame) -> pd.DataFrame:
     return starts.groupby(run).agg(id=("id", "first"), first=("start", "min"), last=("start", "max"))
 
 
+def _known_repeats(wide: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which anchors have the surroundings of one with a smaller id; ``ids`` must ascend."""
+    order = np.argsort(wide, kind="stable")
+    new = np.r_[True, wide[order][1:] != wide[order][:-1]][:len(order)]
+    known = np.empty(len(order), bool)
+    known[order] = ids[order] > ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return known
+
+
 def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for i in range(0, len(batch), ROWS):
@@ -198,12 +212,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 continue
             ids = np.repeat(batch["id"].to_numpy(), [len(s) for s, _ in found])
             short, wide = (np.concatenate(x) for x in zip(*found, strict=True))
+            # A passage that very many documents share is compared once per batch, not once per
+            # document: its other repeats in the batch are settled here and only passed on.
+            known = _known_repeats(wide, ids)
+            settled = (groups + int(ids[0]) % groups, b"", wide[known].tobytes(), ids[known].tobytes()) if known.any() else None
+            short, wide, ids = short[~known], wide[~known], ids[~known]
             group = ((short * MIX >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(groups + 1))
             parts = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-            yield pd.DataFrame([(g, short[p].astype("<u4").tobytes(), wide[p].tobytes(), ids[p].tobytes())
-                                for g, p in enumerate(parts) if len(p)], columns=["group", "short", "wide", "ids"])
+            rows = [(g, short[p].astype("<u4").tobytes(), wide[p].tobytes(), ids[p].tobytes())
+                    for g, p in enumerate(parts) if len(p)]
+            yield pd.DataFrame(rows + [settled] * (settled is not None), columns=["group", "short", "wide", "ids"])
 
     told = stored(texts.mapInPandas(find_anchors, "group long, short binary, wide binary, ids binary")
                   .groupBy("group").applyInPandas(_compare_anchors, "id long, wide long, edge boolean"), "repeated-anchors")

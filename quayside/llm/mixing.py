@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import corpus_table, stored
+from quayside.llm.storage import corpus_table, numbered, stored
 from quayside.operators.keys import assign_surrogate_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,14 +87,14 @@ def source_targets(sources: DataFrame, share: float, max_passes: float) -> DataF
 
 
 def mix_sources(sized: DataFrame, weights: list[float], share: float = 1.5, max_passes: int = 2,
-                seed: int = 1) -> DataFrame:
+                seed: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
     """Words taken of each document so that every source comes near its target.
 
     ``sized(doc_id, source, size)`` holds non-negative sizes and is read several
     times. Sources in code point order, null last, take the weights in turn.
     Returns ``doc_id, source, size, source_size, target, taken``; ``taken`` is a
     multiple of ``size`` up to ``max_passes`` times it. Equal rows may differ in what is
-    taken of them; reruns agree.
+    taken of them; reruns agree. Columns of ``sized`` named in ``carry`` are returned too.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     numbered = assign_surrogate_keys(totals, ["source"], 0, "source_no", nulls_first=False)
@@ -104,7 +104,7 @@ def mix_sources(sized: DataFrame, weights: list[float], share: float = 1.5, max_
     sources = stored(source_targets(sources, share, max_passes), "source-targets")
 
     docs = sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "source_no", "size", "source_size", "target")
+        "doc_id", *carry, "source", "source_no", "size", "source_size", "target")
     by_size = (docs.where("size > 0").groupBy("source_no", "size", "source_size", "target")
                .agg(F.count(F.lit(1)).alias("n_docs")))
 
@@ -130,25 +130,32 @@ def mix_sources(sized: DataFrame, weights: list[float], share: float = 1.5, max_
     place = F.row_number().over(Window.partitionBy("source_no", "size", "chunk").orderBy(part, rank_hash, "doc_id"))
     once_more = F.coalesce(F.col("before") + place <= F.col("extra"), F.lit(False)).cast("long")
     return chunked.join(chunks, ["source_no", "size", "chunk"], "left").select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", *carry, "source", "size", "source_size", "target",
         (F.col("size") * (F.coalesce("passes", F.lit(0)) + once_more)).alias("taken"))
 
 
-def text_sizes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, size)``: words of each text between ASCII white space; 0 for null."""
-    return docs.select("doc_id", "source",
-                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+def word_count(text: Column) -> Column:
+    """Words between ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents: sources weigh 5, 2, 1 in turn and share one and a half times all words."""
-    sized = stored(text_sizes(corpus_table(spark, root, "documents")), "document-sizes")
+    docs = corpus_table(spark, root, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     return mix_sources(sized, [5, 2, 1]).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: left out, kept once, or repeated as separate rows."""
-    taken = mix_sources(stored(text_sizes(docs), "document-sizes"), [5, 2, 1])
-    times = taken.where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(docs.columns))
+    """``docs`` as the mix takes them: left out, kept once, or repeated as separate rows.
+
+    Each row counts for itself, also where rows share an id or have none. Texts
+    without words add nothing to a mix and are left out.
+    """
+    rows = numbered(docs)
+    sized = stored(rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.source").alias("source"),
+                               word_count(F.col("doc.text")).alias("size")), "document-sizes")
+    taken = mix_sources(sized, [5, 2, 1], carry=("row",)).where("taken > 0")
+    times = taken.select("row", (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return (rows.join(times, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("times"))))
+            .select("doc.*"))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import corpus_table, stored
+from quayside.llm.storage import corpus_table, numbered, stored
 from quayside.operators.identity import connected_components
 
 BITS = 64
@@ -127,7 +127,14 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document kept of each near-duplicate group, the one with the smallest id."""
-    prints = stored(fingerprints(docs, 3), "document-fingerprints")
-    repeats = near_duplicate_groups(prints, radius=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row kept of each near-duplicate group, the one with the smallest id.
+
+    Rows that share an id are told apart: equal ones leave one row, different texts
+    all stay. Rows without an id stay only where no row of their group has one.
+    """
+    rows = numbered(docs)
+    row_id = F.struct(F.isnull("doc.doc_id").alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "row")
+    texts = rows.select(row_id.alias("doc_id"), F.col("doc.text").alias("text"))
+    prints = stored(fingerprints(texts, 3), "document-fingerprints")
+    repeats = near_duplicate_groups(prints, radius=2).where("doc_id <> component_id").select("doc_id.row")
+    return rows.join(repeats, "row", "left_anti").select("doc.*")

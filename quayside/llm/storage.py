@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.session import new_scratch_path
 from quayside.sources.tables import table_path
@@ -22,3 +23,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: each row of ``docs`` as a struct, with a number that tells apart rows sharing an id.
+
+    The numbers are stored with the rows, so they stay the same however often these are read.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    return stored(docs.select(row, F.struct(*docs.columns).alias("doc")), "numbered-documents")

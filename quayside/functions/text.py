@@ -81,8 +81,3 @@ def text_length(c: Column | str) -> Column:
 def int_text(c: Column | str) -> Column:
     """An integer as decimal text; NULL stays NULL."""
     return col_of(c).cast("string")
-
-
-def record_id_as_int(c: Column | str) -> Column:
-    """The integer value of an audit record id, NULL when it is not an integer."""
-    return parse_int(c)

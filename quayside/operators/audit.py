@@ -28,10 +28,10 @@ def quality_summary(issues: DataFrame) -> DataFrame:
 
 
 def total_issues_by_rule(summary: DataFrame) -> DataFrame:
-    """Issues per (table, rule) plus a grand-total row with both NULL."""
-    return (summary.groupingSets([["table_name", "rule_violated"], []],
-                                 "table_name", "rule_violated")
-            .agg(F.sum("total_violations").cast("long").alias("total_issues")))
+    """Issues per (table, rule) plus a grand-total row with both NULL, also when there are no issues."""
+    per_rule = summary.groupBy("table_name", "rule_violated").agg(
+        F.sum("total_violations").cast("long").alias("total_issues"))
+    return per_rule.unionByName(per_rule.agg(F.sum("total_issues").alias("total_issues")), allowMissingColumns=True)
 
 
 def null_record_id_issues(issues: DataFrame) -> DataFrame:
@@ -75,23 +75,19 @@ def approx_flagged_records_by_rule_month(issues: DataFrame) -> DataFrame:
 
 # ---- run log -----------------------------------------------------------
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Events written twice (same event_id) count once."""
-    return events.dropDuplicates(["event_id"])
-
 
 def run_log(events: DataFrame) -> DataFrame:
     """One row per run: procedure, start, latest status, counts and duration.
 
     The latest event is the one with the greatest (event_time, event_id);
     counts are kept only when it is a success; the duration counts
-    whole-second boundaries from the start to the latest end event.
+    whole-second boundaries from the start to the latest end event. An event
+    written twice changes none of these.
     """
-    ev = distinct_events(events)
     running = F.col("status") == S.STATUS_RUNNING
     order = F.struct("event_time", "event_id")
     latest = F.max_by(F.struct("status", "rows_processed", "rows_rejected"), order)
-    g = ev.groupBy("run_id").agg(
+    g = events.groupBy("run_id").agg(
         F.max("procedure_name").alias("procedure_name"),
         F.min(F.when(running, F.col("event_time"))).alias("run_date"),
         latest.alias("_latest"),
@@ -117,14 +113,13 @@ def load_errors(errors: DataFrame, log: DataFrame) -> DataFrame:
 
 def interrupted_runs(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Runs with a RUNNING event and no end event, with how long they have been open."""
-    ev = distinct_events(events)
     ended = F.col("status").isin(S.STATUS_SUCCESS, S.STATUS_FAILED)
-    runs = ev.groupBy("run_id").agg(
+    runs = events.groupBy("run_id").agg(
         F.max("procedure_name").alias("procedure_name"),
         F.min(F.when(F.col("status") == S.STATUS_RUNNING, F.col("event_time"))).alias("started_at"),
         F.count_if(ended).alias("_ends"))
     open_runs = runs.where(F.col("started_at").isNotNull() & (F.col("_ends") == 0))
-    last_success = (ev.where(F.col("status") == S.STATUS_SUCCESS)
+    last_success = (events.where(F.col("status") == S.STATUS_SUCCESS)
                     .groupBy("procedure_name").agg(F.max("event_time").alias("_last_success")))
     as_of_micros = F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp"))
     hours = F.floor((as_of_micros - F.unix_micros(F.col("started_at").cast("timestamp")))

@@ -28,6 +28,25 @@ def sort_keys(order_by: list[str], nulls_first: bool = True) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order_by]
 
 
+def number_rows(df: DataFrame, start: Column | int, key_col: str) -> DataFrame:
+    """Number rows start+1, start+2, … without gaps, in the order in which partitions hold them.
+
+    Returns ``key_col`` first, then the input columns.
+    """
+    scratch_root(df.sparkSession)
+    positioned = df.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    positioned = positioned.withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
+    offsets = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part",
+        (F.sum("_rows").over(Window.orderBy("_part")
+                             .rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    within = F.col("_pos") - (F.col("_part") * F.lit(1 << _POSITION_BITS))
+    key = (F.coalesce(start_col, F.lit(0)).cast("long") + F.coalesce(F.col("_before"), F.lit(0)) + within + 1)
+    return (positioned.join(F.broadcast(offsets), "_part", "left")
+            .select(key.cast("long").alias(key_col), *df.columns))
+
+
 def assign_surrogate_keys(df: DataFrame, order_by: list[str], start: Column | int,
                           key_col: str, num_partitions: int | None = None,
                           nulls_first: bool = True) -> DataFrame:
@@ -38,26 +57,8 @@ def assign_surrogate_keys(df: DataFrame, order_by: list[str], start: Column | in
     column take consecutive keys in either order. Returns ``key_col`` first,
     then the input columns.
     """
-    spark = df.sparkSession
-    scratch_root(spark)
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = sort_keys(order_by, nulls_first)
-    positioned = (df.repartitionByRange(num_partitions, *order)
-                  .sortWithinPartitions(*order)
-                  .withColumn("_pos", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
-    part = F.shiftright(F.col("_pos"), _POSITION_BITS).alias("_part")
-    counts = positioned.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part")
-                             .rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    within = F.col("_pos") - (F.col("_part") * F.lit(1 << _POSITION_BITS))
-    keyed = (positioned.withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
-             .join(F.broadcast(offsets), "_part", "left")
-             .withColumn(key_col, (F.coalesce(start_col, F.lit(0)).cast("long")
-                                   + F.coalesce(F.col("_before"), F.lit(0))
-                                   + within + 1).cast("long")))
-    return keyed.select(key_col, *df.columns)
+    ordered = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+    return number_rows(ordered, start, key_col)

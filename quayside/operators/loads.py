@@ -12,7 +12,6 @@ wires them to the warehouse tables and the run log.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -219,7 +218,3 @@ def new_fact_rows(fresh: DataFrame, start_key: int) -> DataFrame:
     keyed = assign_surrogate_keys(fresh, FACT_RANK, start_key, "sales_key")
     return keyed.select("sales_key", "order_id", "customer_key", "product_key", "date_key",
                         "quantity", "revenue", "cost", "profit")
-
-
-def as_of_date(as_of: dt.datetime | dt.date) -> dt.date:
-    return as_of.date() if isinstance(as_of, dt.datetime) else as_of

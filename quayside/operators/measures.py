@@ -27,12 +27,17 @@ from quayside.operators.reports import month_of_key, year_of_key
 
 
 def total_revenue(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Revenue per calendar year plus a total row whose year is NULL (per ``by`` group)."""
+    """Revenue per calendar year plus a total row whose year is NULL (per ``by`` group).
+
+    Without ``by`` the total row is there even when there are no facts.
+    """
     by = list(by)
     years = fact.select(*by, year_of_key().alias("calendar_year"), "revenue")
     total = F.sum("revenue").cast("decimal(28,2)").alias("total_revenue")
     if not by:
-        return years.rollup("calendar_year").agg(total)
+        per_year = years.groupBy("calendar_year").agg(total)
+        overall = per_year.agg(F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"))
+        return per_year.unionByName(overall, allowMissingColumns=True)
     return years.groupingSets([[*by, "calendar_year"], by], *by, "calendar_year").agg(total)
 
 

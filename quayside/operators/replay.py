@@ -30,6 +30,7 @@ from quayside.functions.text import int_text, parse_int
 from quayside.operators import loads, rules
 from quayside.operators.keys import assign_surrogate_keys
 from quayside.operators.rules import HIT_COLUMNS, SalesCheck, evaluate_rules, sales_rules
+from quayside.session import stored
 
 B = "batch_id"
 
@@ -177,7 +178,7 @@ def replay_sales(staged: DataFrame, dim_customer: DataFrame, dim_product: DataFr
                .drop("_customer_id_from", "_product_id_from"))
     # The lookups and verdict feed the hits, the new facts and the run
     # counts: stored once instead of re-joining the feed for each.
-    judged = checked.withColumn("reasons", loads.sales_reasons(check)).checkpoint(eager=True)
+    judged = stored(checked.withColumn("reasons", loads.sales_reasons(check)), "judged-sales")
     hits = evaluate_rules(judged, sales_rules(check), S.STG_SALES, int_text("order_id"),
                           keep=[B]).select(B, *HIT_COLUMNS)
     accepted = judged.where(F.size("reasons") == 0)

@@ -59,8 +59,3 @@ def slice_star(fact: DataFrame, dims: Mapping[str, Dimension],
         else:
             out = out.join(rows.select(dim.key), dim.key, "left_semi")
     return out.select(*fact.columns, *attached)
-
-
-def by_columns(by: Mapping[str, Sequence[str]] | None) -> list[str]:
-    """The grouping columns a ``by`` mapping attaches, in order."""
-    return [c for cols in (by or {}).values() for c in cols]

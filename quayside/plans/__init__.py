@@ -17,7 +17,3 @@ _HERE = Path(__file__).resolve().parent
 def reference_sql(name: str) -> str:
     """The DuckDB reference SQL of job ``name`` (tables registered as views)."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))

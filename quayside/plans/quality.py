@@ -160,18 +160,16 @@ def rejected_sales_value(spark: SparkSession, root: str) -> DataFrame:
 def sales_rejection_rate_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per landing batch: staged rows, rejected rows, rate and the most frequent rule."""
     judged = checked_sales(spark, root).withColumn("reasons", loads.sales_reasons(SALES_CHECK))
+    hits = [F.struct((-F.count_if(F.array_contains("reasons", r.label))).alias("minus_hits"), F.lit(r.label).alias("rule"))
+            for r in rules.sales_rules(SALES_CHECK)]
     per_batch = judged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("staged"),
-        F.count_if(F.size("reasons") > 0).alias("rejected"))
-    rule_counts = (judged.select("batch_id", F.explode("reasons").alias("rule"))
-                   .where(F.col("rule") != S.REASON_UNPARSED_ORDER_ID)
-                   .groupBy("batch_id", "rule").agg(F.count(F.lit(1)).alias("n")))
-    top = rule_counts.groupBy("batch_id").agg(
-        F.min_by("rule", F.struct((-F.col("n")).alias("neg"), F.col("rule"))).alias("top_rule"))
-    return (per_batch.join(top, "batch_id", "left")
-            .select("batch_id", "staged", "rejected",
-                    (F.col("rejected") / F.col("staged")).cast("double").alias("rejection_rate"),
-                    "top_rule"))
+        F.count_if(F.size("reasons") > 0).alias("rejected"),
+        F.array(*hits).alias("hits"))
+    top = F.array_min(F.filter("hits", lambda h: h["minus_hits"] < 0))
+    return per_batch.select("batch_id", "staged", "rejected",
+                            (F.col("rejected") / F.col("staged")).cast("double").alias("rejection_rate"),
+                            top["rule"].alias("top_rule"))
 
 
 def _unknown_ids(spark: SparkSession, root: str, raw_col: str, id_name: str,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas as S
 from quayside.operators import replay
+from quayside.operators.keys import number_rows
 from quayside.operators.staging import stage_customers, stage_products, stage_sales
 from quayside.plans.common import working_warehouse
 from quayside.plans.warehouse_jobs import LoadParams
@@ -111,11 +112,10 @@ def replay_loads(wh: Warehouse, landing: ReplayInput, params: LoadParams = LoadP
         h = h.select("run_id", "table_name", "record_id", "rule_violated", "bad_value")
         hits = h if hits is None else hits.unionByName(h)
     issue_base = max_value(history, "issue_id")
-    issues_path = wh.append("quality_issues", hits.select(
-        (F.lit(issue_base + 1) + F.monotonically_increasing_id()).cast("long").alias("issue_id"),
+    issues = hits.select(
         "run_id", "table_name", F.col("record_id").cast("string"), "rule_violated",
-        F.col("bad_value").cast("string"), F.lit(params.as_of).cast("timestamp_ntz").alias("detected_date")),
-        tag=f"{tag}-issues")
+        F.col("bad_value").cast("string"), F.lit(params.as_of).cast("timestamp_ntz").alias("detected_date"))
+    issues_path = wh.append("quality_issues", number_rows(issues, issue_base, "issue_id"), tag=f"{tag}-issues")
 
     # New dimension and fact rows.
     summary = None

@@ -2,9 +2,7 @@
 
 Run state is append-only: a ``RUNNING`` event when a run starts and a
 ``SUCCESS`` or ``FAILED`` event when it ends. New ids continue from the
-current maximum (one small aggregate per id). Issue ids only need to be
-unique, so they are the current maximum plus ``monotonically_increasing_id``,
-computed inside the single write that stores them.
+current maximum (one small aggregate per id), without gaps.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
+from quayside.operators.keys import number_rows
 from quayside.sources.warehouse import Warehouse
 
 
@@ -69,9 +68,8 @@ class RunBook:
         issues = self.wh.table("quality_issues", S.QUALITY_ISSUES)
         base = max_value(issues, "issue_id")
         rows = hits.select(
-            (F.lit(base + 1) + F.monotonically_increasing_id()).cast("long").alias("issue_id"),
             F.lit(run_id).cast("long").alias("run_id"),
             F.col("table_name"), F.col("record_id").cast("string").alias("record_id"),
             F.col("rule_violated"), F.col("bad_value").cast("string").alias("bad_value"),
             F.lit(detected).cast("timestamp_ntz").alias("detected_date"))
-        return self.wh.append("quality_issues", rows)
+        return self.wh.append("quality_issues", number_rows(rows, base, "issue_id"))

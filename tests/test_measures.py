@@ -170,3 +170,10 @@ def test_slicing_leaves_cohorts_unchanged(spark):
     got = {tuple(map(str, r)) for r in measures.cohort_ltv(fact, lines, ["category"]).collect()}
     assert got == {("tools", "2024-01-01", "2024-02-01", "1", "7.00", "7.00"),
                    ("tools", "2024-02-01", "2024-02-01", "1", "3.00", "3.00")}
+
+
+def test_totals_have_a_row_without_any_data(spark):
+    facts = spark.createDataFrame([], S.FACT_SALES)
+    issues = spark.createDataFrame([], S.QUALITY_ISSUES)
+    assert [tuple(r) for r in measures.total_revenue(facts).collect()] == [(None, None)]
+    assert [tuple(r) for r in audit.total_issues_by_rule(audit.quality_summary(issues)).collect()] == [(None, None, None)]

@@ -1,12 +1,13 @@
 """Quality rules and the rule evaluator, checked against brute-force versions."""
 
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
-from quayside.operators import rules
+from quayside.operators import loads, rules
 from quayside.operators.rules import Rule, evaluate_rules
 
 STAGED = "customer_id int, clean_name string, clean_phone string, clean_email string, country string, batch_id int"
@@ -76,3 +77,13 @@ def test_overlong_values(spark):
     got = sorted((r.record_id, r.column_name, r.value_length) for r in
                  rules.overlong_values(staged, S.CUSTOMER_WIDTHS, S.STG_CUSTOMERS, "customer_id").collect())
     assert got == [("1", "clean_phone", 51), ("2", "clean_name", 151)]
+
+
+def test_revenue_too_large_for_its_column_rejects_the_line(spark):
+    lines = spark.createDataFrame(
+        [(1, 2_000_000_000, Decimal("9000000000.00")), (2, 3, Decimal("2.50"))],
+        "order_id int, quantity int, unit_price decimal(18,2)").selectExpr(
+        "*", "date'2025-01-05' as sale_date", "true as has_customer", "true as has_product",
+        *[f"'' as {c}_text" for c in ("raw_quantity", "raw_sale_date", "raw_customer_id", "raw_product_id", "raw_price")])
+    got = {r.order_id: r.reasons for r in lines.withColumn("reasons", loads.sales_reasons(rules.SalesCheck())).collect()}
+    assert got == {1: [S.RULE_INVALID_PRICE], 2: []}

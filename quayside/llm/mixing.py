@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import corpus_table, numbered, stored
+from quayside.llm.storage import corpus_table, numbered
 from quayside.operators.keys import assign_surrogate_keys
+from quayside.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Words of a budget that the dynamic programme settles.

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import corpus_table, stored
-from quayside.session import new_scratch_path
+from quayside.llm.storage import corpus_table
+from quayside.session import new_scratch_path, stored
 
 
 @dataclass(frozen=True)

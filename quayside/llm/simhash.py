@@ -29,8 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import corpus_table, numbered, stored
+from quayside.llm.storage import corpus_table, numbered
 from quayside.operators.identity import connected_components
+from quayside.session import stored
 
 BITS = 64
 HASH_SEED = 42

@@ -1,11 +1,11 @@
-"""Reading corpus tables and keeping intermediate results on shared storage."""
+"""Reading corpus tables and numbering their rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.session import new_scratch_path
+from quayside.session import stored
 from quayside.sources.tables import table_path
 
 
@@ -14,17 +14,6 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared scratch folder and read it back.
-
-    Later steps read the stored columns instead of recomputing them, and a
-    lost executor cannot change what they see.
-    """
-    path = new_scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(docs: DataFrame) -> DataFrame:
     """``(row, doc)``: each row of ``docs`` as a struct, with a number that tells apart rows sharing an id.
 

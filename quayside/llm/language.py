@@ -25,6 +25,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 # Windows scored together; their filter responses fit a CPU cache.
 BATCH = 64
+# Texts whose windows are held at a time.
+TEXTS = 500
 UNDETERMINED = "und"
 
 
@@ -154,8 +156,10 @@ def identify_language(texts: DataFrame, model: ByteNetwork, into: str = "languag
     """``texts`` plus a struct column ``into(lang_pred, score)`` from their ``text``; it replaces one of that name."""
     @F.pandas_udf("lang_pred string, score double")
     def predict(column: pd.Series) -> pd.DataFrame:
-        languages, scores = model.predict([t if isinstance(t, str) else None for t in column])
-        return pd.DataFrame({"lang_pred": languages, "score": scores})
+        texts = [t if isinstance(t, str) else None for t in column]
+        parts = [pd.DataFrame(dict(zip(("lang_pred", "score"), model.predict(texts[i:i + TEXTS]), strict=True)))
+                 for i in range(0, len(texts), TEXTS)]
+        return pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
     return texts.withColumn(into, predict("text"))
 

@@ -26,7 +26,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
 SEQUENCE_TOKENS = 4096
 # Words whose ids a Python worker keeps, twice over.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 
 
 class WordTokenizer:
@@ -45,38 +45,28 @@ class WordTokenizer:
         return self.tokenizer.encode(text, add_special_tokens=False)
 
     def _learn(self, words: list[bytes]) -> None:
-        """Find the ids of new words; words of letters only are encoded as one text."""
-        plain = [w for w in words if w.isalpha()]
-        for i in range(0, len(plain), 5000):
-            part = plain[i:i + 5000]
-            found = self._encode(b" ".join(part).decode())
+        """Find the ids of new words. Many are encoded as one text; each id goes to the word it starts in."""
+        for i in range(0, len(words), 5000):
+            part = words[i:i + 5000]
+            decoded = [w.decode() for w in part]
+            found = self._encode(" ".join(decoded))
             ids = np.array(found.ids, "<u4").tobytes()
-            cuts = np.flatnonzero(np.diff(np.array(found.word_ids))) + 1
-            if len(cuts) + 1 != len(part):
-                raise ValueError("the tokenizer splits words of letters")
-            bounds = [0, *(4 * cuts).tolist(), len(ids)]
-            self.recent.update(zip(part, map(ids.__getitem__, map(slice, bounds, bounds[1:])), strict=True))
-        for word in words:
-            if word not in self.recent:
-                stem = self.recent.get(word[:-1]) if word[-1:] in b".," and word[:-1].isalpha() else None
-                tail = word if stem is None else word[-1:]
-                self.recent[word] = (stem or b"") + np.array(self._encode(tail.decode()).ids, "<u4").tobytes()
+            word_starts = np.cumsum([0, *(len(w) + 1 for w in decoded)])
+            id_starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            bounds = (4 * np.searchsorted(id_starts, word_starts)).tolist()
+            self.recent.update(zip(part, map(ids.__getitem__, map(slice, bounds, bounds[1:])), strict=False))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
         rows = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-        found = [list(map(self.recent.get, row)) for row in rows]
-        gaps = [[i for i, ids in enumerate(ids_of) if ids is None] for ids_of in found]
-        new = {row[i] for row, missing in zip(rows, gaps, strict=True) for i in missing}
+        words = set().union(*rows)
+        new = words.difference(self.recent)
         if len(self.recent) + len(new) > KEPT_WORDS:
-            self.older, self.recent = self.recent, {}
+            self.older, self.recent, new = self.recent, {}, words
         for word in new & self.older.keys():
             self.recent[word] = self.older[word]
-        self._learn(sorted(new - self.recent.keys()))
-        for row, ids_of, missing in zip(rows, found, gaps, strict=True):
-            for i in missing:
-                ids_of[i] = self.recent[row[i]]
-        return list(map(b"".join, found))
+        self._learn(list(new.difference(self.recent)))
+        return [b"".join(map(self.recent.__getitem__, row)) for row in rows]
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
@@ -111,6 +111,28 @@ def load_errors(errors: DataFrame, log: DataFrame) -> DataFrame:
         "error_type", "error_message", "table_name", "record_id", "log_time")
 
 
+def silently_blocked_loads(issues: DataFrame, events: DataFrame) -> DataFrame:
+    """Successful customer loads that an unusable record id kept from loading anyone.
+
+    Read literally, ``NOT IN`` matches nothing once a logged customer issue has no
+    integer record id. Such issues are counted up to each run's end: within its day in
+    time order, plus the totals of the days before.
+    """
+    ends = events.groupBy("run_id").agg(F.max("event_time").alias("ended_at"))
+    runs = run_log(events).where((F.col("procedure_name") == S.PROC_CUSTOMERS) & (F.col("status") == S.STATUS_SUCCESS)) \
+        .join(ends, "run_id").select("run_id", "ended_at", "rows_processed")
+    blocking = issues.where((F.col("table_name") == S.STG_CUSTOMERS) & parse_int("record_id").isNull()) \
+        .groupBy(F.col("detected_date").alias("ended_at")).agg(F.count(F.lit(1)).alias("issues"))
+    points = blocking.unionByName(runs, allowMissingColumns=True).withColumn("day", F.to_date("ended_at"))
+    by_day = points.groupBy("day").agg(F.coalesce(F.sum("issues"), F.lit(0)).alias("issues"))
+    earlier = by_day.select("day", F.coalesce(F.sum("issues").over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
+    same_day = F.coalesce(F.sum("issues").over(Window.partitionBy("day").orderBy("ended_at")), F.lit(0))
+    return (points.withColumn("same_day", same_day).where("run_id is not null").join(earlier, "day")
+            .select("run_id", "ended_at", (F.col("earlier") + F.col("same_day")).alias("blocking_issues"), "rows_processed")
+            .where("blocking_issues > 0"))
+
+
 def interrupted_runs(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Runs with a RUNNING event and no end event, with how long they have been open."""
     ended = F.col("status").isin(S.STATUS_SUCCESS, S.STATUS_FAILED)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import profiles
+from quayside.operators import history, profiles
 from quayside.operators.staging import stage_customers, stage_products, stage_sales
 from quayside.plans.common import table, working_warehouse
 from quayside.sources.tables import read_csv_feed
@@ -116,3 +116,15 @@ def ingest_feed_files(wh: Warehouse, path: str, schema, table_name: str) -> Data
     wh.append(f"quarantine_{table_name}", malformed)
     wh.replace(table_name, landed)
     return wh.table(table_name)
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer's record; replaces ``customer_history``."""
+    return _stage_into(spark, root, "customer_history",
+                       history.customer_history(stage_customers(table(spark, root, "landing_customers"))))
+
+
+def off_price_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold off their list price and what that cost."""
+    return history.off_price_sales(stage_sales(table(spark, root, "landing_sales")),
+                                   stage_products(table(spark, root, "landing_products")))

@@ -24,6 +24,11 @@ def run_failure_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     return audit.run_failure_rate_by_month(audit.run_log(table(spark, root, "run_events")))
 
 
+def silently_blocked_customer_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Customer loads logged as successful that could not load anyone."""
+    return audit.silently_blocked_loads(table(spark, root, "quality_issues"), table(spark, root, "run_events"))
+
+
 def load_error_log(spark: SparkSession, root: str) -> DataFrame:
     """Errors that failed loads wrote, each with its run, for triage."""
     return audit.load_errors(table(spark, root, "error_log"), audit.run_log(table(spark, root, "run_events")))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import measures, reports
+from quayside.operators.mart import sales_mart
 from quayside.operators.slicing import Dimension, slice_star
-from quayside.plans.common import table
+from quayside.plans.common import table, working_warehouse
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +88,16 @@ def approx_revenue_quantiles_by_category(spark: SparkSession, root: str) -> Data
                                                         table(spark, root, "dim_product"))
 
 
+def publish_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the flat sales table for BI import, partitioned by month, and return it."""
+    mart = sales_mart(_fact(spark, root), table(spark, root, "dim_customer"), table(spark, root, "dim_product"))
+    by_month = mart.withColumn("sale_month", F.date_format("full_date", "yyyyMM"))
+    wh = working_warehouse(spark, root)
+    # Rebalancing gives each month few files and splits a month too large for one.
+    wh.replace("sales_mart", by_month.hint("rebalance", "sale_month"), partition_by=("sale_month",))
+    return wh.table("sales_mart").select(*mart.columns)
+
+
 # ---- measures ----------------------------------------------------------
 
 def total_revenue(spark: SparkSession, root: str) -> DataFrame:

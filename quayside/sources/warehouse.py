@@ -106,7 +106,7 @@ class Warehouse:
                 out.append(path)
         return out
 
-    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None) -> str:
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, partition_by: tuple[str, ...] = ()) -> str:
         if tag is not None:
             if "/" in tag:
                 raise ValueError("a write tag cannot contain '/'")
@@ -115,7 +115,7 @@ class Warehouse:
                 return done[0]
         label = tag if tag is not None else uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/{time.time_ns():020d}-{kind}-{label}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
@@ -126,9 +126,9 @@ class Warehouse:
         """
         return self._write(name, df, "add", tag)
 
-    def replace(self, name: str, df: DataFrame, tag: str | None = None) -> str:
+    def replace(self, name: str, df: DataFrame, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
         """Make ``df`` the whole table from now on (earlier writes are kept on disk)."""
-        return self._write(name, df, "snap", tag)
+        return self._write(name, df, "snap", tag, partition_by)
 
     def compact(self, name: str, schema: T.StructType | None = None) -> str:
         """Rewrite a table's current contents as one snapshot.

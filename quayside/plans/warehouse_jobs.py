@@ -32,6 +32,7 @@ from quayside.operators.rules import HIT_COLUMNS, SalesCheck
 from quayside.operators.staging import stage_customers, stage_products, stage_sales
 from quayside.plans.common import AS_OF, working_warehouse
 from quayside.sources.runbook import RunBook, max_value
+from quayside.session import stored
 from quayside.sources.warehouse import Warehouse
 
 
@@ -99,6 +100,32 @@ def load_customers(wh: Warehouse, params: LoadParams = LoadParams()) -> LoadResu
     return _logged(wh, S.PROC_CUSTOMERS, S.STG_CUSTOMERS, body)
 
 
+def reload_corrected_customers(wh: Warehouse) -> LoadResult:
+    """Load flagged customers whose latest record breaks no rule any more.
+
+    Only the latest row of each customer is judged. The run log counts the flagged
+    customers not loaded yet as processed, and those still breaking a rule as rejected.
+    """
+    def body(book: RunBook, run_id: int) -> LoadResult:
+        values = loads.CUSTOMER_RANK[1:]
+        latest = stored(stage_customers(wh.table("landing_customers")).where("customer_id is not null")
+                        .groupBy("customer_id").agg(F.max(F.struct("landed_at", *values)).alias("row"))
+                        .select("customer_id", *[f"row.{c}" for c in values]), "latest-customers")
+        issues, dim = wh.table("quality_issues", S.QUALITY_ISSUES), wh.table("dim_customer", S.DIM_CUSTOMER)
+        flagged = loads.customer_block_list(issues, wh.spark.createDataFrame([], "record_id string, rule_violated string"))
+        waiting = (latest.join(flagged, "customer_id", "left_semi")
+                   .join(dim.select(F.col("source_customer_id").alias("customer_id")), "customer_id", "left_anti"))
+        hits = rules.customer_load_hits(latest).select("customer_id")
+        corrected = waiting.join(hits, "customer_id", "left_anti")
+        n_waiting = _count(waiting)
+        path = wh.append("dim_customer", loads.new_customer_rows(corrected, max_value(dim, "customer_key")))
+        appended = wh.spark.read.parquet(path)
+        added = _count(appended)
+        book.succeed(run_id, S.PROC_RELOAD_CUSTOMERS, n_waiting, n_waiting - added)
+        return LoadResult(run_id, appended, added, 0)
+    return _logged(wh, S.PROC_RELOAD_CUSTOMERS, S.STG_CUSTOMERS, body)
+
+
 def load_products(wh: Warehouse, params: LoadParams = LoadParams()) -> LoadResult:
     """Stage, check price and category, log hits (warnings too) and append new valid products."""
     def body(book: RunBook, run_id: int) -> LoadResult:
@@ -201,6 +228,11 @@ def load_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return load_customers(working_warehouse(spark, root)).appended
 
 
+def reload_corrected_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load corrected customers into a working warehouse seeded from ``root``; the appended rows."""
+    return reload_corrected_customers(working_warehouse(spark, root)).appended
+
+
 def load_products_job(spark: SparkSession, root: str) -> DataFrame:
     return load_products(working_warehouse(spark, root)).appended
 

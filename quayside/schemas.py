@@ -122,6 +122,7 @@ PRODUCT_WIDTHS = {"clean_product_name": 150, "category": 100}
 
 # Load procedure names, as stored in run_events.procedure_name.
 PROC_CUSTOMERS = "usp_Load_Customers"
+PROC_RELOAD_CUSTOMERS = "reload_corrected_customers"
 PROC_PRODUCTS = "usp_Load_Products"
 PROC_SALES = "usp_Load_Sales"
 PROC_REFRESH = "usp_Refresh_DataWarehouse"

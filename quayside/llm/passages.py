@@ -13,6 +13,8 @@ narrowed down first:
    edges of repeated passages) do the strings have to be told apart.
 3. Those few are suffix-sorted deep-shallow: a multikey sort on machine words down to
    a shallow depth, then blind tries for the groups that still agree.
+4. A passage that very many documents share has too many edges for one task. Their
+   strings are compared whole as rows of their own, which Spark spreads evenly.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.storage import corpus_table
@@ -38,8 +40,8 @@ PARTS = np.array([*range(0, REACH + LENGTH - 8, 8), REACH + LENGTH - 8])
 PART_FACTORS = np.random.default_rng(1).integers(0, 2**63, len(PARTS), np.uint64) * np.uint64(2) + np.uint64(1)
 # Anchors or strings that one task compares at a time, about.
 ANCHORS_PER_GROUP, EDGES_PER_GROUP = 400_000, 15_000
-# Rows that a task unpacks at a time.
-ROWS = 1000
+# Rows that a task unpacks at a time, and strings that it hands on at a time.
+ROWS, STRINGS = 1000, 50_000
 NO_ID = 2**63 - 1
 
 
@@ -124,8 +126,11 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int = LENGTH, sh
     return classes
 
 
-def _compare_anchors(group: pd.DataFrame) -> pd.DataFrame:
-    """Which surroundings a smaller document has too, and which must be told apart string by string."""
+def _compare_anchors(group: pd.DataFrame, most_edges: int) -> pd.DataFrame:
+    """Which surroundings a smaller document has too, and which must be told apart string by string.
+
+    Edges are ``crowded`` if more than ``most_edges`` places share an anchor's bytes.
+    """
     short, wide, ids = (np.frombuffer(b"".join(group[c]), t) for c, t in (("short", "<u4"), ("wide", "<u8"), ("ids", "<i8")))
     order = np.lexsort((ids, wide, short))
     short, wide, ids = short[order], wide[order], ids[order]
@@ -141,7 +146,9 @@ def _compare_anchors(group: pd.DataFrame) -> pd.DataFrame:
     several_ids = np.maximum.reduceat(ids, starts) > lowest
     edge &= several_ids[of]
     told = repeated | edge
-    return pd.DataFrame({"id": ids[told], "wide": wide[told].view(np.int64), "edge": edge[told]})
+    # One document can have the same surroundings at many places, each of which is cut out.
+    crowded = edge & (np.add.reduceat((~repeated).astype(np.int64), starts)[of] > most_edges)
+    return pd.DataFrame({"id": ids[told], "wide": wide[told].view(np.int64), "edge": edge[told], "crowded": crowded[told]})
 
 
 def _compare_edges(group: pd.DataFrame) -> pd.DataFrame:
@@ -163,6 +170,19 @@ def _compare_edges(group: pd.DataFrame) -> pd.DataFrame:
     return starts.groupby(run).agg(id=("id", "first"), first=("start", "min"), last=("start", "max"))
 
 
+def _crowded_runs(strings: DataFrame) -> DataFrame:
+    """Runs ``(id, first, last)`` of those ``strings(string, id, start)`` that a smaller document has too.
+
+    The smallest id of each string is found by partial aggregates, so no task sees all
+    places of a common string.
+    """
+    shared = strings.groupBy("string").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
+    again = strings.join(shared, "string").where("id > lowest").select("id", "start").distinct()
+    run = F.col("start") - F.row_number().over(Window.partitionBy("id").orderBy("start"))
+    return (again.withColumn("run", run).groupBy("id", "run")
+            .agg(F.min("start").alias("first"), F.max("start").alias("last")).drop("run"))
+
+
 def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for i in range(0, len(batch), ROWS):
@@ -177,12 +197,13 @@ def _among(values: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
     return np.isin(values.view(np.int64), wanted) if wanted is not None and len(wanted) else np.zeros(len(values), bool)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, most_edges: int = EDGES_PER_GROUP) -> DataFrame:
     """``(doc_id, kept, n_bytes, n_removed, n_spans)`` for every row of ``docs(doc_id, text)``.
 
     ``kept`` holds the remaining bytes. A null text counts as empty, texts shorter than
     ``LENGTH`` stay whole, rows with the same id don't affect each other, and rows
-    without an id come after all others.
+    without an id come after all others. Anchors with more than ``most_edges`` edges are
+    not compared in one task.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
@@ -205,8 +226,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame([(g, short[p].astype("<u4").tobytes(), wide[p].tobytes(), ids[p].tobytes())
                                 for g, p in enumerate(parts) if len(p)], columns=["group", "short", "wide", "ids"])
 
+    def compare_anchors(group: pd.DataFrame) -> pd.DataFrame:
+        return _compare_anchors(group, most_edges)
+
     told = stored(texts.mapInPandas(find_anchors, "group long, short binary, wide binary, ids binary")
-                  .groupBy("group").applyInPandas(_compare_anchors, "id long, wide long, edge boolean"), "repeated-anchors")
+                  .groupBy("group").applyInPandas(compare_anchors, "id long, wide long, edge boolean, crowded boolean"),
+                  "repeated-anchors")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,8 +239,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     packed = texts.withColumn("digest", F.sha2("bytes", 256)).mapInPandas(pack, "id long, bytes binary, digest string")
 
-    edges = told.where("edge")
-    edge_groups = 1 + edges.count() // EDGES_PER_GROUP
+    edges = told.where("edge and not crowded")
+    n_edges, n_crowded = told.where("edge").agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
+    edge_groups = 1 + n_edges // EDGES_PER_GROUP
 
     def cut_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _in_parts(batches):
@@ -230,9 +256,26 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     rows.append((g, own, begin, data[begin:place + LENGTH].tobytes()))
             yield pd.DataFrame(rows, columns=["group", "id", "at", "bytes"])
 
-    runs = (packed.select("id", "bytes").join(edges.groupBy("id").agg(F.collect_set("wide").alias("edges")), "id")
-            .mapInPandas(cut_edges, "group long, id long, at long, bytes binary")
+    def cut_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _in_parts(batches):
+            for own, raw, wanted in zip(batch["id"], batch["bytes"], batch["edges"], strict=True):
+                data = _unpack(raw)
+                places, _, wide = anchors(data)
+                around = places[_among(wide, wanted)][:, None] - np.arange(REACH + 1)
+                starts = np.unique(around[(around >= 0) & (around <= len(data) - LENGTH)])
+                for i in range(0, len(starts), STRINGS):
+                    part = starts[i:i + STRINGS]
+                    yield pd.DataFrame({"string": [data[s:s + LENGTH].tobytes() for s in part.tolist()], "id": own, "start": part})
+
+    def with_edges(chosen: DataFrame) -> DataFrame:
+        """Documents with the surroundings of their chosen anchors."""
+        return packed.select("id", "bytes").join(chosen.groupBy("id").agg(F.collect_set("wide").alias("edges")), "id")
+
+    runs = (with_edges(edges).mapInPandas(cut_edges, "group long, id long, at long, bytes binary")
             .groupBy("group").applyInPandas(_compare_edges, "id long, first long, last long"))
+    if n_crowded:
+        strings = with_edges(told.where("crowded")).mapInPandas(cut_strings, "string binary, id long, start long")
+        runs = runs.unionByName(_crowded_runs(stored(strings, "crowded-strings")))
 
     digests = stored(texts.select("id", F.sha2("bytes", 256).alias("digest")), "text-digests")
     copies = (digests.join(digests.groupBy("digest").agg(F.min("id").alias("first_id")), "digest")

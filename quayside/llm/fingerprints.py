@@ -17,7 +17,8 @@ from quayside.llm.storage import corpus_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+# Large enough that texts of a dozen words nearly always have hashes below the threshold.
+KEPT_FRACTION = 3 / 4
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:

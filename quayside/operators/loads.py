@@ -46,9 +46,9 @@ def customer_block_list(history: DataFrame, run_hits: DataFrame) -> DataFrame:
 
 
 def has_null_customer_record(history: DataFrame, run_hits: DataFrame) -> bool:
-    """True when some customer issue has a NULL record id (blocks all, literally read)."""
-    past = history.where((F.col("table_name") == S.STG_CUSTOMERS) & F.col("record_id").isNull())
-    now = run_hits.where(F.col("record_id").isNull())
+    """True when some customer issue's record id is NULL or no integer (blocks all, literally read)."""
+    past = history.where((F.col("table_name") == S.STG_CUSTOMERS) & parse_int("record_id").isNull())
+    now = run_hits.where(parse_int("record_id").isNull())
     return bool(past.select(F.lit(1)).unionByName(now.select(F.lit(1))).limit(1).count())
 
 

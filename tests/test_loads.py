@@ -157,11 +157,12 @@ def test_compaction_keeps_contents_and_reads_one_folder(spark, tmp_path):
     assert len(wh.paths("t")) == 2 and wh.table("t").count() == 11
 
 
-def test_a_null_record_id_blocks_every_customer_only_when_asked(spark, tmp_path):
+@pytest.mark.parametrize("record_id", [None, "12x"])
+def test_a_null_record_id_blocks_every_customer_only_when_asked(spark, tmp_path, record_id):
     seed = str(tmp_path / "seed")
     spark.createDataFrame(CUSTOMERS, S.LANDING_CUSTOMERS).write.parquet(f"{seed}/landing_customers.parquet")
     # A made-up earlier audit row whose record id did not parse.
-    spark.createDataFrame([(1, 1, S.STG_CUSTOMERS, None, S.RULE_EMAIL, None, LANDED)], S.QUALITY_ISSUES) \
+    spark.createDataFrame([(1, 1, S.STG_CUSTOMERS, record_id, S.RULE_EMAIL, None, LANDED)], S.QUALITY_ISSUES) \
         .write.parquet(f"{seed}/quality_issues.parquet")
     as_written = load_customers(Warehouse(spark, str(tmp_path / "a"), seed=seed), PARAMS)
     literal = load_customers(Warehouse(spark, str(tmp_path / "b"), seed=seed),

@@ -164,13 +164,15 @@ def load_sales(wh: Warehouse, params: LoadParams = LoadParams()) -> LoadResult:
         hits = loads.sales_rule_hits(judged, check).select(*HIT_COLUMNS)
         hits_path = book.log_issues(hits, run_id, params.as_of)
         accepted = judged.where(F.size("reasons") == 0).drop("reasons")
+        counts = judged.agg(F.count(F.lit(1)).alias("processed"), F.count_if(F.size("reasons") > 0).alias("rejected"),
+                            F.min("order_id").alias("first"), F.max("order_id").alias("last")).first()
         facts = wh.table("fact_sales", S.FACT_SALES)
-        fresh = loads.skip_loaded_facts(loads.fact_amounts(accepted, params.cost_ratio), facts)
+        # Facts sorted by order are read only where these orders can be.
+        same_orders = facts.where(F.col("order_id").between(F.lit(counts["first"]), F.lit(counts["last"])))
+        fresh = loads.skip_loaded_facts(loads.fact_amounts(accepted, params.cost_ratio), same_orders)
         new_rows = loads.new_fact_rows(fresh, max_value(facts, "sales_key"))
         path = wh.append("fact_sales", new_rows)
         appended = spark.read.parquet(path)
-        counts = judged.agg(F.count(F.lit(1)).alias("processed"),
-                            F.count_if(F.size("reasons") > 0).alias("rejected")).first()
         book.succeed(run_id, S.PROC_SALES, int(counts.processed), int(counts.rejected))
         return LoadResult(run_id, appended, appended.count(),
                           spark.read.parquet(hits_path).count())

@@ -60,6 +60,16 @@ ERROR_LOG = T.StructType([
     T.StructField("record_id", S),
     T.StructField("log_time", T.TimestampNTZType()),
 ])
+STAGED_SALES = T.StructType([
+    T.StructField("order_id", T.IntegerType()),
+    T.StructField("customer_id", T.IntegerType()),
+    T.StructField("product_id", T.IntegerType()),
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(18, 2)),
+    T.StructField("batch_id", T.IntegerType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
 DIM_CUSTOMER = T.StructType([
     T.StructField("customer_key", T.LongType()),
     T.StructField("source_customer_id", T.IntegerType()),

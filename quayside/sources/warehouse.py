@@ -90,7 +90,8 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(f"table {name} does not exist in {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        # Files are found at any depth, so partitioned and plain writes of a table go together.
+        reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(*paths)
@@ -129,13 +130,3 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
         """Make ``df`` the whole table from now on (earlier writes are kept on disk)."""
         return self._write(name, df, "snap", tag, partition_by)
-
-    def compact(self, name: str, schema: T.StructType | None = None) -> str:
-        """Rewrite a table's current contents as one snapshot.
-
-        Every append (each stream micro-batch, each load) adds a folder, and a
-        read lists and opens every folder since the last snapshot. A snapshot
-        of the current contents resets that to one folder; the contents do
-        not change, and the older folders stay on disk untouched.
-        """
-        return self.replace(name, self.table(name, schema))

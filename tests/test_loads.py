@@ -144,19 +144,6 @@ def test_failed_load_logs_failure_and_error(spark, tmp_path):
     assert (error.error_type, error.table_name, error.record_id) == ("SQL_EXCEPTION", S.STG_SALES, None)
 
 
-def test_compaction_keeps_contents_and_reads_one_folder(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    for i in range(5):
-        wh.append("t", spark.createDataFrame([(i, f"v{i}"), (i, None)], "k int, v string"))
-    before = Counter(tuple(r) for r in wh.table("t").collect())
-    assert len(wh.paths("t")) == 5
-    wh.compact("t")
-    assert len(wh.paths("t")) == 1
-    assert Counter(tuple(r) for r in wh.table("t").collect()) == before
-    wh.append("t", spark.createDataFrame([(9, "late")], "k int, v string"))
-    assert len(wh.paths("t")) == 2 and wh.table("t").count() == 11
-
-
 @pytest.mark.parametrize("record_id", [None, "12x"])
 def test_a_null_record_id_blocks_every_customer_only_when_asked(spark, tmp_path, record_id):
     seed = str(tmp_path / "seed")

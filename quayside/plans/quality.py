@@ -14,6 +14,7 @@ from quayside.functions.text import parse_int, parse_iso_date
 from quayside.operators import audit, identity, loads, rules
 from quayside.operators.rules import HIT_COLUMNS
 from quayside.operators.staging import stage_customers, stage_products, stage_sales
+from quayside.operators.surges import issue_surges
 from quayside.plans.common import SALES_CHECK, table, working_warehouse
 
 
@@ -245,3 +246,8 @@ def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids grouped transitively through a shared valid phone, valid email or name."""
     staged = stage_customers(table(spark, root, "landing_customers"))
     return identity.customer_identity_groups(staged)
+
+
+def issue_surges_by_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Alarms at the runs where a rule's issues climb above their usual level."""
+    return issue_surges(table(spark, root, "quality_issues"))

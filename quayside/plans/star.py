@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import measures, reports
+from quayside.operators import measures, reports, retention
 from quayside.operators.mart import sales_mart
 from quayside.operators.slicing import Dimension, slice_star
-from quayside.plans.common import table, working_warehouse
+from quayside.operators.typos import customer_name_typos as name_typos
+from quayside.plans.common import AS_OF, table, working_warehouse
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -159,3 +160,18 @@ def cohort_ltv_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_base_by_month(spark: SparkSession, root: str) -> DataFrame:
     return measures.customer_base_by_month(_fact(spark, root))
+
+
+def active_customers_30d(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who bought within the last 30 days, for each calendar day."""
+    return retention.active_customers(_fact(spark, root), days=30)
+
+
+def customer_lifetime_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers still buying after each number of days."""
+    return retention.lifetime_curve(_fact(spark, root), AS_OF.date())
+
+
+def customer_name_typos(spark: SparkSession, root: str) -> DataFrame:
+    """Customer names that differ by a single typo, likely duplicates."""
+    return name_typos(table(spark, root, "dim_customer"))

@@ -1,4 +1,4 @@
-"""Upkeep of a loaded warehouse: merging duplicates, laying tables out and reconciling refreshes."""
+"""Upkeep of a loaded warehouse: merging duplicates, laying tables out, reconciling refreshes, dashboard totals."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
-from quayside.operators import loads, merging
+from quayside.operators import loads, merging, totals
 from quayside.plans.common import working_warehouse
 from quayside.plans.warehouse_jobs import LoadParams, refresh_warehouse
 from quayside.sources.warehouse import Warehouse
@@ -88,6 +88,25 @@ def reconcile_refresh(wh: Warehouse, params: LoadParams = LoadParams()) -> DataF
     return wh.spark.createDataFrame(rows, "feed string, outcome string, lines bigint")
 
 
+def refresh_dashboard_totals(wh: Warehouse) -> DataFrame:
+    """Bring the dashboard totals up to date from the facts and issues that came since the last call.
+
+    Keys only ever grow, so rows beyond the last keys counted are new. These keys are stored in the same
+    write as the totals: a call that stopped or that finds nothing new changes nothing.
+    """
+    months = wh.table("dashboard_months", S.MONTHLY_TOTALS)
+    last = months.agg(F.max("last_sales_key").alias("sales_key"), F.max("last_issue_id").alias("issue_id")).first()
+
+    def new_rows(name: str, schema, key: str) -> DataFrame:
+        rows = wh.table(name, schema)
+        return rows if last[key] is None else rows.where(F.col(key) > last[key])
+
+    new = totals.monthly_totals(new_rows("fact_sales", S.FACT_SALES, "sales_key"),
+                                new_rows("quality_issues", S.QUALITY_ISSUES, "issue_id"))
+    wh.replace("dashboard_months", totals.merged_totals(months.unionByName(new)))
+    return totals.dashboard_totals(wh.table("dashboard_months", S.MONTHLY_TOTALS))
+
+
 # ---- jobs over a tables folder ------------------------------------------
 
 def merge_duplicate_customers_job(spark: SparkSession, root: str) -> DataFrame:

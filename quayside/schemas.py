@@ -94,6 +94,14 @@ FACT_SALES = T.StructType([
     T.StructField("cost", T.DecimalType(18, 2)),
     T.StructField("profit", T.DecimalType(18, 2)),
 ])
+MONTHLY_TOTALS = T.StructType([
+    T.StructField("month", T.DateType()),
+    T.StructField("revenue", T.DecimalType(28, 2)),
+    T.StructField("issues", T.LongType()),
+    T.StructField("customers", T.BinaryType()),
+    T.StructField("last_sales_key", T.LongType()),
+    T.StructField("last_issue_id", T.LongType()),
+])
 DIM_DATE = T.StructType([
     T.StructField("date_key", T.IntegerType()),
     T.StructField("full_date", T.DateType()),

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows, tables_dir
-from quayside.plans import feeds, quality, reference_sql, runs, star, warehouse_jobs
+from quayside.plans import feeds, quality, reference_sql, runs, star, upkeep, warehouse_jobs
 
 JOBS = {
     "stage_customers": feeds.stage_customers_job,
@@ -55,6 +55,9 @@ JOBS = {
     "rolling_revenue_30d_by_category": star.rolling_revenue_30d_by_category,
     "cohort_ltv": star.cohort_ltv,
     "customer_base_by_month": star.customer_base_by_month,
+    "active_customers_30d": star.active_customers_30d,
+    "customer_lifetime_curve": star.customer_lifetime_curve,
+    "repartition_warehouse": upkeep.repartition_warehouse_job,
     "load_products": warehouse_jobs.load_products_job,
     "load_sales": warehouse_jobs.load_sales_job,
 }

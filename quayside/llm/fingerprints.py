@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 # Large enough that texts of a dozen words nearly always have hashes below the threshold.
 KEPT_FRACTION = 3 / 4
+# Neighbouring documents that one task compares.
+ROWS_PER_RANGE = 5000
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -61,12 +63,13 @@ def sketch_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), "")
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str], ranges: int) -> DataFrame:
+def with_next(rows: DataFrame, key: str, columns: list[str], ranges: int, made: dict[str, Column] | None = None) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger ``key``; the last row's next is the first.
 
     ``key`` is a number. Rows are dealt into about ``ranges`` ranges of keys, and each
     range's first row also goes to the range before, so rows move once and no task
     sees the whole table. Rows with a null key come in the first range, before the rest.
+    Bulky columns can be ``made`` from the others once rows have moved.
     """
     # percentile_approx gives keys that occur, at which ranges begin.
     steps = [i / ranges for i in range(1, ranges)]
@@ -80,6 +83,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str], ranges: int) -> Dat
     if begins:
         copies = copies.when(F.col(key).isin(begins), F.array(own, before))
     dealt = rows.withColumn("_at", F.explode(copies.otherwise(F.array(own))))
+    dealt = dealt.repartition(ranges, "_at.range").withColumns(made or {})
     order = Window.partitionBy("_at.range").orderBy("_at.guest", key)
     nexts = {f"next_{c}": F.lead(c).over(order) for c in columns}
     return dealt.withColumns(nexts).where(~F.col("_at.guest")).drop("_at")
@@ -89,9 +93,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose second half is the next document's beginning."""
     text = F.coalesce("text", F.lit(""))
     docs = corpus_table(spark, root, "documents").select("doc_id", text.alias("text"))
-    docs = docs.withColumn("sketch", sketch(F.col("text")))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = with_next(docs, "doc_id", ["text", "sketch"], ranges).withColumn("n_chars", F.length("text"))
+    ranges = 1 + docs.count() // ROWS_PER_RANGE
+    pairs = with_next(docs, "doc_id", ["text", "sketch"], ranges, {"sketch": sketch(F.col("text"))}).withColumn("n_chars", F.length("text"))
     replaced = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - replaced), F.substring("next_text", F.lit(1), replaced))
     pairs = pairs.withColumn("edited", edited).withColumn("edited_sketch", sketch(F.col("edited")))

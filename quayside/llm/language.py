@@ -178,7 +178,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """``docs`` without those in no recognisable language: no letters, or no language likelier than ``min_score``."""
-    marked = identify_language(docs, fit_language_model(docs), into="_language")
+    """``docs`` without those in no recognisable language: no letters, or no language likelier than ``min_score``.
+
+    Without a labelled document there is no language to judge by; then all with letters stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    marked = identify_language(docs, model, into="_language")
     known = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= min_score)
     return marked.where(known).select(docs.columns)

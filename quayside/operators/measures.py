@@ -167,8 +167,11 @@ def cohort_ltv(fact: DataFrame, lines: DataFrame | None = None, by: Sequence[str
     """Revenue per first-purchase month cohort and activity month, with its running total.
 
     ``lines`` is a slice of ``fact`` whose revenue counts, with the attributes ``by`` attached.
-    A customer's cohort comes from all of ``fact``, so slicing never moves anyone.
+    A customer's cohort comes from all of ``fact``, so slicing never moves anyone. Facts
+    without a real date are ignored.
     """
+    dated = date_from_key("date_key").isNotNull()
+    fact, lines = fact.where(dated), None if lines is None else lines.where(dated)
     monthly = (fact if lines is None else lines).groupBy(*by, "customer_key", month_of_key().alias("activity_month")) \
         .agg(F.sum("revenue").alias("revenue"))
     if lines is None:
@@ -176,7 +179,7 @@ def cohort_ltv(fact: DataFrame, lines: DataFrame | None = None, by: Sequence[str
         with_cohort = monthly.withColumn("cohort_month", F.min("activity_month").over(first))
     else:
         firsts = fact.groupBy("customer_key").agg(F.min(month_of_key()).alias("cohort_month"))
-        with_cohort = monthly.where(F.col("activity_month").isNotNull()).join(firsts, "customer_key")
+        with_cohort = monthly.join(firsts, "customer_key")
     cells = with_cohort.groupBy(*by, "cohort_month", "activity_month").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"))

@@ -164,7 +164,8 @@ def test_rolling_and_month_over_month_by_group(spark):
 
 def test_slicing_leaves_cohorts_unchanged(spark):
     fact = spark.createDataFrame(
-        [(1, 10, 20240105, 5), (1, 11, 20240210, 7), (2, 11, 20240201, 3)],
+        [(1, 10, 20240105, 5), (1, 11, 20240210, 7), (2, 11, 20240201, 3),
+         (1, 11, 20231131, 9), (2, 11, 20240230, 9)],  # no real dates
         "customer_key long, product_key long, date_key int, revenue int")
     lines = fact.where("product_key = 11").withColumn("category", F.lit("tools"))
     got = {tuple(map(str, r)) for r in measures.cohort_ltv(fact, lines, ["category"]).collect()}

@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -89,16 +90,11 @@ def fit_index(vectors: DataFrame, sample_vectors: int = 20_000, seed: int = 1) -
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` as doubles, without null, zero or non-finite vectors.
-
-    If lengths differ, only vectors of the commonest length take part.
-    """
+    """``(vec_id, vector)`` as doubles, without null, zero or non-finite vectors."""
     vector = F.col("embedding").cast("array<double>")
     number = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (embeddings.where(F.col("vec_id").isNotNull() & number & F.exists(vector, lambda x: x != 0))
+    return (embeddings.where(F.col("vec_id").isNotNull() & number & F.exists(vector, lambda x: x != 0))
             .select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")))
-    commonest = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (commonest["n"] if commonest else 0))
 
 
 def _best(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -135,13 +131,18 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, pro
     Queries are the rows of ``embeddings(vec_id, embedding)`` for which ``is_query`` holds;
     a query's own id is left out, ties go to the smaller id. Each query sees at least
     ``probed_share`` of all vectors. Queries meet vectors in blocks of bounded size.
+    The inner product needs vectors of one length, so each length gets an index of its own.
     """
-    spark = embeddings.sparkSession
-    result = "query_id long, vec_id long, score double"
     vectors = stored(usable_vectors(embeddings), "vectors")
-    total = vectors.count()
-    if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect()
+    found = [_search(vectors.where(F.size("vector") == r["length"]), r["count"], is_query, k, probed_share) for r in lengths]
+    none = embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found) if found else none
+
+
+def _search(vectors: DataFrame, total: int, is_query: Column, k: int, probed_share: float) -> DataFrame:
+    """Neighbours among ``total`` vectors of one length."""
+    result = "query_id long, vec_id long, score double"
     index = fit_index(vectors)
     width = len(index.first) * len(index.second)
 

@@ -6,7 +6,8 @@ rewrite the stream of symbols, and their composition is a single one:
 
 * negation marks what follows within a few words (``not an idiot``),
 * reported speech marks the rest of its clause (``she said he was an idiot``),
-* a person turns the insults around it into directed ones (``you idiot``),
+* a person turns the insults after it, and the nearest one before it, into directed
+  ones (``you idiot``, ``I will kill you``),
 * scoring reads off the kind of each match.
 
 A clause scores by what the grammar matched in it, not by single words, and the
@@ -39,15 +40,17 @@ WORDS = {
               "dumb fool arschloch dummkopf trottel connard imbécile salaud estúpido imbécil pendejo",
     "threat": "kill hurt destroy beat burn shoot stab töten umbringen tuer frapper matar golpear",
     "target": "you your he him she her they them du dich dir ihr euch tu toi vous tú usted ustedes",
-    "negation": "not no never nobody without nicht kein keine nie ne pas jamais nunca jamás",
+    "negation": "not cannot no never nobody without nicht kein keine nie ne pas jamais nunca jamás",
     "report": "said says called calls wrote writes claimed quoted sagte schrieb nannte dit écrit dijo escribió llamó",
 }
 NEGATION_REACH = 3
 CLAUSE = re.compile(r"[^.!?;:\n]+")
-WORD = re.compile(r"[^\W\d_]+")
+# A negation like "aren't" is one word; other apostrophes part words, as in "you're" or "l'idiot".
+WORD = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t(?![^\W\d_]))?")
 KINDS = tuple(f"{how}{what}" for what in ("insult", "threat") for how in ("", "directed ", "negated ", "reported "))
 # Log-odds that each kind adds before any label is seen; the intercept comes last.
-PRIOR = np.array([3.0, 4.0, 1.0, 1.5, 0.5, 3.5, 0.0, 0.5, -3.0])
+# One directed insult or threat is enough to call a text toxic.
+PRIOR = np.array([3.0, 5.0, 1.0, 1.5, 0.5, 5.0, 0.0, 0.5, -3.0])
 
 
 @dataclass(frozen=True)
@@ -91,14 +94,20 @@ def _report(reported: bool, symbol: str) -> tuple[bool, str]:
     return reported, f"reported {symbol}" if reported and symbol in ("insult", "threat") else symbol
 
 
-def _direct(aimed: bool, symbol: str) -> tuple[bool, str]:
+def _direct(state: tuple[bool, str | None], symbol: str) -> tuple[tuple[bool, str | None], str]:
+    """Holds an insult or threat back until a person, the next one or the clause's end follows."""
+    aimed, held = state
     if symbol == "target":
-        return True, "other"
-    return aimed, f"directed {symbol}" if aimed and symbol in ("insult", "threat") else symbol
+        return (True, None), f"directed {held}" if held else "other"
+    if symbol == "end":
+        return (False, None), held or "other"
+    if symbol not in ("insult", "threat"):
+        return state, symbol
+    return (state, f"directed {symbol}") if aimed else ((False, symbol), held or "other")
 
 
-GRAMMAR = Transducer(0, _negate).then(Transducer(False, _report)).then(Transducer(False, _direct))
-START, TRANSITIONS = GRAMMAR.start, GRAMMAR.tabulated([*WORDS, "other"])
+GRAMMAR = Transducer(0, _negate).then(Transducer(False, _report)).then(Transducer((False, None), _direct))
+START, TRANSITIONS = GRAMMAR.start, GRAMMAR.tabulated([*WORDS, "other", "end"])
 
 
 @dataclass
@@ -125,6 +134,8 @@ class ToxicityGrammar:
         return {"stems": self.stems, "weights": self.weights}
 
     def symbol(self, word: str) -> str:
+        if word.endswith(("'t", "’t")):
+            return "negation"
         known = self.symbols.get(word)
         if known is None and self.stems and any(word.startswith(s) for s in self.stems):
             return "insult"
@@ -141,8 +152,8 @@ class ToxicityGrammar:
             begin = max(text.rfind(mark, done, start) for mark in ".!?;:\n") + 1
             clause = CLAUSE.match(text, max(begin, done))
             done, state = clause.end(), START
-            for word in WORD.findall(clause[0]):
-                state, out = TRANSITIONS[state, self.symbol(word)]
+            for symbol in [*map(self.symbol, WORD.findall(clause[0])), "end"]:
+                state, out = TRANSITIONS[state, symbol]
                 if out in KINDS:
                     counts[KINDS.index(out)] += 1
         return counts

@@ -5,7 +5,9 @@ much of both belongs to links. Prose has long runs of text under few tags, menus
 and link lists do not. The element whose children's densities add up to most holds
 the article's core. This density grows with an element's size, so what stands beside
 the core is judged by the mean length of its text blocks instead: short sections of an
-article have paragraphs as long as its long ones.
+article have paragraphs as long as its long ones. A paragraph in an element around the
+core is content at any length, like a short lead or a last line; only those that stand
+directly in the page's body have to be long enough.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ BLOCK = set("address article aside blockquote body center dd details div dl dt f
 FORMATTING = set("abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strong sub sup "
                  "time tt u var wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = set("p blockquote pre".split())
 # Never part of an article.
 NOISE = set("nav footer select button menu head".split())
 # Not part of an article either, unless they hold most of the page's paragraphs.
@@ -52,9 +55,6 @@ WRAPPER_NAME = _named(r"banner|notice|sidebar|menu|navbar|breadcrumbs?|share|soc
 PARAGRAPH = 80
 # Blocks beside the article's core are content from this share of its mean block length on.
 BLOCK_SHARE = 0.25
-NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|navbar|breadcrumbs?|"
-    r"comments?|disqus|share|social|related|newsletter|subscribe|footer|masthead|popup|modal)(?:$|[\s_-])", re.I)
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Which open elements a new one closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -207,7 +207,8 @@ def content_elements(root: Element) -> tuple[set[int], set[int]]:
                 if before or followed or in_article:
                     whole.add(id(c))
             else:
-                dense = c.block_length() >= threshold or in_article
+                beside = c.tag in PROSE and element is not root
+                dense = c.block_length() >= threshold or beside or in_article
                 content = dense and 2 * c.link_chars < c.chars
                 followed = content
                 if content:

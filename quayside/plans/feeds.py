@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators import history, profiles
 from quayside.operators.staging import stage_customers, stage_products, stage_sales
 from quayside.plans.common import table, working_warehouse
-from quayside.sources.tables import read_csv_feed
+from quayside.sources.feed_files import read_feed_files
 from quayside.sources.warehouse import Warehouse
 
 LANDING_IDS = {
@@ -108,13 +108,15 @@ def ingest_feed_files(wh: Warehouse, path: str, schema, table_name: str) -> Data
     """Land CSV feed files under ``path`` into ``table_name`` with a declared all-text schema.
 
     Replaces the landing table with the well-formed records, exactly as
-    delivered, and appends malformed records (wrong field count, unparseable
-    batch or arrival time) with their file name to ``quarantine_<table>``.
-    Returns the landed table.
+    delivered and matched to columns by each file's own header. Appends malformed
+    records (wrong field count, unparseable batch or arrival time) with their file
+    name to ``quarantine_<table>``, and the unknown and missing columns of each file
+    to ``feed_columns_<table>``. Returns the landed table.
     """
-    landed, malformed = read_csv_feed(wh.spark, path, schema)
-    wh.append(f"quarantine_{table_name}", malformed)
-    wh.replace(table_name, landed)
+    feed = read_feed_files(wh.spark, path, schema)
+    wh.append(f"quarantine_{table_name}", feed.malformed)
+    wh.append(f"feed_columns_{table_name}", feed.columns)
+    wh.replace(table_name, feed.landed)
     return wh.table(table_name)
 
 

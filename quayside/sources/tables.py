@@ -1,10 +1,8 @@
-"""Reading warehouse and feed tables stored as Parquet, and landing CSV feeds."""
+"""Reading warehouse and feed tables stored as Parquet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
@@ -14,55 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A whole table ``<root>/<name>.parquet``; filters and projections push down."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType,
-                  timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> tuple[DataFrame, DataFrame]:
-    """Read quoted CSV feed files with a declared all-text schema.
-
-    Every field is read as text (no inference); ``\\N`` unquoted is NULL and a
-    quoted empty string stays empty. Typed metadata columns are parsed with
-    ``try_`` functions, so a bad value cannot fail the job. Returns
-    ``(landed, malformed)``: malformed records are those with the wrong field
-    count or an unparseable typed column, kept with their file name and the
-    raw record text.
-    """
-    text_schema = T.StructType(
-        [T.StructField(f.name, T.StringType()) for f in schema.fields]
-        + [T.StructField("_corrupt_record", T.StringType())])
-    raw = (spark.read.format("csv")
-           .schema(text_schema)
-           .option("header", "true")
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record")
-           .option("nullValue", "\\N")
-           .option("emptyValue", "")
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("multiLine", "true")
-           .option("ignoreLeadingWhiteSpace", "false")
-           .option("ignoreTrailingWhiteSpace", "false")
-           .option("encoding", "UTF-8")
-           .load(path)
-           .withColumn("_file_name", F.input_file_name()))
-    typed = []
-    bad = F.col("_corrupt_record").isNotNull()
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            typed.append(c.alias(f.name))
-            continue
-        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            parsed = F.try_to_timestamp(c, F.lit(timestamp_format)).cast(f.dataType)
-        else:
-            parsed = c.try_cast(f.dataType)
-        bad = bad | (c.isNotNull() & parsed.isNull())
-        typed.append(parsed.alias(f.name))
-    staged = raw.select(*typed, bad.alias("_malformed"),
-                        F.col("_corrupt_record"), F.col("_file_name"),
-                        F.to_json(F.struct(*[F.col(f.name) for f in schema.fields])).alias("_fields"))
-    landed = staged.where(~F.col("_malformed")).select(*[f.name for f in schema.fields])
-    malformed = staged.where(F.col("_malformed")).select(
-        F.col("_file_name").alias("file_name"),
-        F.coalesce(F.col("_corrupt_record"), F.col("_fields")).alias("record"))
-    return landed, malformed

@@ -162,9 +162,15 @@ def sales_rule_hits(checked: DataFrame, check: SalesCheck, keep: list[str] | tup
 
 
 def sales_reasons(check: SalesCheck) -> Column:
-    """Sorted distinct rules the row breaks, plus 'Unparsed Order Id' for a NULL order id."""
+    """Sorted distinct rules the row breaks, plus what else keeps it from loading.
+
+    That is 'Unparsed Order Id' for a NULL order id and 'Revenue Too Large' where quantity
+    times price does not fit the revenue column.
+    """
     labels = [F.when(F.coalesce(r.broken, F.lit(False)), F.lit(r.label)) for r in sales_rules(check)]
     labels.append(F.when(F.col("order_id").isNull(), F.lit(S.REASON_UNPARSED_ORDER_ID)))
+    revenue = F.col("quantity") * F.col("unit_price")
+    labels.append(F.when(revenue.isNotNull() & revenue.try_cast(S.MONEY).isNull(), F.lit(S.REASON_REVENUE_TOO_LARGE)))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
 
 

@@ -183,8 +183,7 @@ def sales_rules(check: SalesCheck) -> list[Rule]:
     """Rules over staged sales carrying the trimmed raw texts and the two lookup flags.
 
     ``has_customer`` / ``has_product`` are true when the id matches a
-    dimension row. A price is also invalid when the line's revenue would not
-    fit its column.
+    dimension row.
     """
     q, d, p = F.col("quantity"), F.col("sale_date"), F.col("unit_price")
     in_calendar = d.between(F.lit(check.calendar_start), F.lit(check.calendar_end))
@@ -196,6 +195,5 @@ def sales_rules(check: SalesCheck) -> list[Rule]:
         Rule(S.RULE_UNKNOWN_PRODUCT, ~F.coalesce(F.col("has_product"), F.lit(False)),
              F.col("raw_product_id_text")),
         Rule(S.RULE_DATE_NOT_IN_CALENDAR, d.isNull() | ~in_calendar, F.col("raw_sale_date_text")),
-        Rule(S.RULE_INVALID_PRICE, p.isNull() | (p < 0) | (q.isNotNull() & (q * p).try_cast(S.MONEY).isNull()),
-             F.col("raw_price_text")),
+        Rule(S.RULE_INVALID_PRICE, p.isNull() | (p < 0), F.col("raw_price_text")),
     ]

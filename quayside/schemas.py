@@ -133,6 +133,7 @@ RULE_DATE_NOT_IN_CALENDAR = "Date Not In Calendar"
 # Reasons given to quarantined rows whose id did not parse.
 REASON_UNPARSED_ID = "Unparsed Id"
 REASON_UNPARSED_ORDER_ID = "Unparsed Order Id"
+REASON_REVENUE_TOO_LARGE = "Revenue Too Large"
 
 # Staging column widths (characters) enforced by the 'Value Too Long' rule.
 CUSTOMER_WIDTHS = {"clean_name": 150, "clean_phone": 50, "clean_email": 150, "country": 100}

@@ -86,4 +86,5 @@ def test_revenue_too_large_for_its_column_rejects_the_line(spark):
         "*", "date'2025-01-05' as sale_date", "true as has_customer", "true as has_product",
         *[f"'' as {c}_text" for c in ("raw_quantity", "raw_sale_date", "raw_customer_id", "raw_product_id", "raw_price")])
     got = {r.order_id: r.reasons for r in lines.withColumn("reasons", loads.sales_reasons(rules.SalesCheck())).collect()}
-    assert got == {1: [S.RULE_INVALID_PRICE], 2: []}
+    assert got == {1: [S.REASON_REVENUE_TOO_LARGE], 2: []}
+    assert loads.sales_rule_hits(lines, rules.SalesCheck()).isEmpty()

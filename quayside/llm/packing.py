@@ -14,6 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +29,16 @@ END_OF_TEXT = 1
 SEQUENCE_TOKENS = 4096
 # Words whose ids a Python worker keeps, twice over.
 KEPT_WORDS = 300_000
+# Punctuation that never belongs to a contraction or a special token.
+CLOSING_MARKS = b"!#$%&*.,;:?"
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that ignore case and drop white space.
+    """Token ids of texts, for tokenizers that ignore case, drop white space and part letters from punctuation.
 
     With these a text's ids are those of its words in turn, so words seen before
-    are looked up. Ids are packed as little-endian unsigned 32-bit integers.
+    are looked up, and a word like ``end.`` is put together from ``end`` and ``.``. Ids
+    are packed as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str):
@@ -56,17 +61,31 @@ class WordTokenizer:
             bounds = (4 * np.searchsorted(id_starts, word_starts)).tolist()
             self.recent.update(zip(part, map(ids.__getitem__, map(slice, bounds, bounds[1:])), strict=False))
 
+    def _find(self, words: set[bytes]) -> None:
+        """Put the ids of ``words`` into ``recent``."""
+        for word in words & self.older.keys():
+            self.recent[word] = self.older[word]
+        new = words.difference(self.recent)
+        stems = {word: word.rstrip(CLOSING_MARKS) for word in new if word[-1:] in CLOSING_MARKS}
+        parts = {word: (stem, word[len(stem):]) for word, stem in stems.items() if stem[-1:].isalnum()}
+        self._learn(list(new.difference(parts).union(*parts.values()).difference(self.recent)))
+        for word, (stem, marks) in parts.items():
+            self.recent[word] = self.recent[stem] + self.recent[marks]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        rows = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-        words = set().union(*rows)
+        column = pa.array([(t or "").encode("utf-8", "replace") for t in texts], pa.large_binary()).cast(pa.large_string())
+        rows = pc.ascii_split_whitespace(pc.ascii_lower(column))
+        coded = rows.flatten().dictionary_encode()
+        listed = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        words = set(listed)
         new = words.difference(self.recent)
         if len(self.recent) + len(new) > KEPT_WORDS:
             self.older, self.recent, new = self.recent, {}, words
-        for word in new & self.older.keys():
-            self.recent[word] = self.older[word]
-        self._learn(list(new.difference(self.recent)))
-        return [b"".join(map(self.recent.__getitem__, row)) for row in rows]
+        self._find(new)
+        ids = pa.array([self.recent[w] for w in listed], pa.large_binary()).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(rows.offsets, ids), pa.scalar(b"", pa.large_binary()))
+        return joined.to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -88,8 +107,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUENC
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _worker_tokenizer(definition)
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.iloc[i:i + 500]
+            for i in range(0, len(batch), 1000):
+                part = batch.iloc[i:i + 1000]
                 rows = [(doc_id, at // whole, at // 4, len(ids[at:at + whole]) // 4, ids[at:at + whole])
                         for doc_id, text in zip(part["doc_id"], tokenizer.encode(part["text"].tolist()), strict=True)
                         for ids in [text + end] for at in range(0, len(ids), whole)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
@@ -144,13 +144,26 @@ def profit_margin_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
                       ratio_or_null("costed_lines", "lines").alias("costed_share"))
 
 
-def order_summary(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("order_id").agg(
+def order_summary(fact: DataFrame, lines_per_task: int = 250_000) -> DataFrame:
+    """Size, value, customers and dates of each order.
+
+    Orders are dealt over as many tasks as the number of lines asks for. Distinct products
+    and customers are counted as changes between sorted neighbours, which needs no table of
+    all pairs in memory.
+    """
+    def is_new(column: str) -> Column:
+        before = F.lag(column).over(Window.partitionBy("order_id").orderBy(column))
+        return F.col(column).isNotNull() & ~F.col(column).eqNullSafe(before)
+
+    lines = fact.select("order_id", "product_key", "customer_key", "quantity", "revenue", "date_key")
+    dealt = lines.repartition(1 + fact.count() // lines_per_task, "order_id")
+    marked = dealt.withColumn("new_product", is_new("product_key")).withColumn("new_customer", is_new("customer_key"))
+    return marked.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("product_key").cast("long").alias("products"),
+        F.count_if("new_product").alias("products"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("revenue").alias("revenue"),
-        F.count_distinct("customer_key").cast("long").alias("customer_keys"),
+        F.count_if("new_customer").alias("customer_keys"),
         F.min("date_key").alias("first_date_key"),
         F.max("date_key").alias("last_date_key"))
 

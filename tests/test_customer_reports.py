@@ -39,3 +39,16 @@ def test_tier_mix_shares_a_country_s_revenue(spark):
 def test_ties_in_the_ranking_go_to_the_lower_key(spark):
     got = sorted((r.country, r.rank, r.customer_key) for r in reports.top_customers_by_country(performance(spark)).collect())
     assert got == [("", 1, 6), ("KE", 1, 1), ("KE", 2, 2), ("KE", 3, 3), ("UG", 1, 4), ("UG", 2, 5)]
+
+
+def test_order_summary_counts_distinct_keys_without_a_table_of_pairs(spark):
+    rows = [(1, 7, 5, 20240102, 2, Decimal("4.00")), (1, 7, 5, 20240101, 1, Decimal("2.00")), (1, 8, 6, 20240103, 1, None),
+            (1, None, 5, None, None, None), (2, None, None, None, None, None), (None, 7, 5, 20240101, 3, Decimal("1.50"))]
+    facts = spark.createDataFrame(
+        rows, "order_id int, product_key int, customer_key int, date_key int, quantity int, revenue decimal(18,2)")
+    found = reports.order_summary(facts, lines_per_task=2)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 4, 2, 4, Decimal("6.00"), 2, 20240101, 20240103),
+        (2, 1, 0, None, None, 0, None, None),
+        (None, 1, 1, 3, Decimal("1.50"), 1, 20240101, 20240101)}
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()

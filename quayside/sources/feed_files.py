@@ -81,39 +81,44 @@ def read_feed_files(spark: SparkSession, path: str, schema: T.StructType,
     """
     declared = F.array(*[F.lit(name.lower()) for name in schema.fieldNames()])
     lines = _lines(spark, path)
-    first = F.regexp_replace(F.min_by("line", "at"), r"\A\x{FEFF}|\r\z", "")
     names = F.transform(_fields(F.col("header")), lambda name: F.lower(F.trim(_value(name))))
+    # Collecting the few values of ``odd`` lets Spark keep one buffer per file; a maximum would make it sort all lines.
     files = stored(
         lines.where(F.trim("line") != "").groupBy("file_name")
-        .agg(first.alias("header"), F.min("at").alias("header_at"), F.max("odd").alias("has_breaks"))
-        .select("file_name", "header_at", "has_breaks", names.alias("names"))
-        .withColumn("known", F.arrays_overlap("names", declared)), "feed-headers")
+        .agg(F.min_by("line", "at").alias("header"), F.min("at").alias("header_at"), F.collect_set("odd").alias("odd"))
+        .withColumn("header", F.regexp_replace("header", r"\A\x{FEFF}|\r\z", ""))
+        .select("file_name", "header_at", F.array_contains("odd", 1).cast("int").alias("has_breaks"), names.alias("names"))
+        .withColumn("known", F.arrays_overlap("names", declared))
+        .withColumn("places", F.transform(declared, lambda name: F.array_position("names", name).cast("int"))), "feed-headers")
 
     records = lines.select("file_name", "at", "line")
     if not files.where("has_breaks = 1").isEmpty():
         marked = lines.join(files.select("file_name", "has_breaks"), "file_name")
         records = marked.where("has_breaks = 0").select("file_name", "at", "line").unionByName(
             _joined_lines(marked.where("has_breaks = 1"), max_lines_per_record))
-    records = (records.withColumn("record", F.regexp_replace("line", r"\r\z", "")).where(F.trim("record") != "")
-               .join(files, "file_name").where((F.col("at") != F.col("header_at")) | ~F.col("known"))
-               .withColumn("fields", _fields(F.col("record"))))
+    record = F.when(F.endswith("line", F.lit("\r")), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
+    records = (records.withColumn("record", record).where(F.trim("record") != "")
+               .join(F.broadcast(files), "file_name").where((F.col("at") != F.col("header_at")) | ~F.col("known"))
+               .withColumn("fields", _fields(F.col("record"))).withColumn("texts", F.transform("fields", _value)))
 
     bad = (~F.col("known") | (F.array_join("fields", ",") != F.col("record")) | (F.size("fields") != F.size("names")))
     columns = []
-    for field in schema.fields:
-        place = F.array_position("names", field.name.lower()).cast("int")
-        text = _value(F.get("fields", place - 1))
+    for i, field in enumerate(schema.fields):
+        text = F.get("texts", F.get("places", F.lit(i)) - 1)
         if isinstance(field.dataType, T.StringType):
-            columns.append(text.alias(field.name))
-            continue
-        if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
+            parsed = text
+        elif isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
             parsed = F.try_to_timestamp(text, F.lit(timestamp_format)).cast(field.dataType)
         else:
             parsed = text.try_cast(field.dataType)
-        bad = bad | (text.isNotNull() & parsed.isNull())
+        if parsed is not text:
+            bad = bad | (text.isNotNull() & parsed.isNull())
         columns.append(parsed.alias(field.name))
+    # Each record is taken apart once, for both the landed and the malformed ones.
+    judged = stored(records.select(F.struct(*columns).alias("row"), bad.alias("bad"), "file_name", "record")
+                    .select("row", "bad", F.when(F.col("bad"), F.struct("file_name", "record")).alias("source")), "feed-records")
     return FeedFiles(
-        landed=records.where(~bad).select(*columns),
-        malformed=records.where(bad).select("file_name", "record"),
+        landed=judged.where("not bad").select("row.*"),
+        malformed=judged.where("bad").select("source.*"),
         columns=files.select("file_name", F.array_except("names", declared).alias("unknown_columns"),
                              F.array_except(declared, "names").alias("missing_columns")))

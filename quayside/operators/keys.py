@@ -8,8 +8,8 @@ in the low 33 bits). The per-partition row counts (one row per partition, a
 size bounded by the partition count) are prefix-summed and broadcast back,
 so key = start + rows in earlier partitions + position + 1.
 
-The positioned rows are checkpointed to the shared scratch folder first, so
-both uses read the same layout and a lost executor cannot renumber rows.
+The positioned rows are stored in the shared scratch folder first, so both uses
+read the same positions and a lost executor cannot renumber rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import scratch_root
+from quayside.session import stored
 
 _POSITION_BITS = 33
 
@@ -33,8 +33,7 @@ def number_rows(df: DataFrame, start: Column | int, key_col: str) -> DataFrame:
 
     Returns ``key_col`` first, then the input columns.
     """
-    scratch_root(df.sparkSession)
-    positioned = df.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    positioned = stored(df.withColumn("_pos", F.monotonically_increasing_id()), "numbered-rows")
     positioned = positioned.withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
     offsets = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
         "_part",

@@ -23,6 +23,10 @@ UNICODE_WHITE_SPACE = (
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$|^[+-]?\.[0-9]+$"
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Values without white space around them, which most are, need no trimming.
+_CLEAN_INT = r"^[+-]?[0-9]+\z"
+_CLEAN_MONEY = r"^[+-]?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
+_CLEAN_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -49,8 +53,8 @@ def parse_int(c: Column | str) -> Column:
 
     Anything else ('X12', '', '4.7', '3000000000') is NULL; '0100' is 100.
     """
-    s = strip_white(c)
-    return F.when(s.rlike(_INT_TEXT), s.try_cast("int"))
+    c, s = col_of(c), strip_white(c)
+    return F.when(c.rlike(_CLEAN_INT), c.try_cast("int")).when(s.rlike(_INT_TEXT), s.try_cast("int"))
 
 
 def parse_money(c: Column | str) -> Column:
@@ -61,16 +65,17 @@ def parse_money(c: Column | str) -> Column:
     third fraction digit decides the rounding, so the fraction is cut to three
     digits first, which keeps arbitrarily long fractions exact.
     """
-    s = strip_white(c)
+    c, s = col_of(c), strip_white(c)
     cut = F.regexp_extract(s, r"^([+-]?[0-9]*)(\.[0-9]{0,3})?", 0)
     exact = F.when(s.rlike(_DECIMAL_TEXT), cut.try_cast("decimal(38,3)"))
-    return F.round(exact, 2).try_cast(MONEY)
+    return F.when(c.rlike(_CLEAN_MONEY), c.try_cast(MONEY)).otherwise(F.round(exact, 2).try_cast(MONEY))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """Exactly yyyy-MM-dd with two-digit month and day naming a real date."""
-    s = strip_white(c)
-    return F.when(s.rlike(_ISO_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
+    c, s = col_of(c), strip_white(c)
+    return (F.when(c.rlike(_CLEAN_ISO_DATE), c.try_cast("date"))
+            .when(s.rlike(_ISO_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd")))
 
 
 def text_length(c: Column | str) -> Column:

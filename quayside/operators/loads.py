@@ -171,7 +171,8 @@ def sales_reasons(check: SalesCheck) -> Column:
     labels.append(F.when(F.col("order_id").isNull(), F.lit(S.REASON_UNPARSED_ORDER_ID)))
     revenue = F.col("quantity") * F.col("unit_price")
     labels.append(F.when(revenue.isNotNull() & revenue.try_cast(S.MONEY).isNull(), F.lit(S.REASON_REVENUE_TOO_LARGE)))
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
+    reasons = F.sort_array(F.array_distinct(F.array_compact(F.array(*labels))))
+    return F.when(F.coalesce(*labels).isNull(), F.array().cast("array<string>")).otherwise(reasons)
 
 
 def split_sales(checked: DataFrame, check: SalesCheck) -> tuple[DataFrame, DataFrame]:

@@ -59,12 +59,13 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, repetitive: bool = True) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
     Later steps read only the stored columns they need instead of recomputing
-    them, and a lost executor cannot change what they see.
+    them, and a lost executor cannot change what they see. Values that are not
+    ``repetitive`` are written faster without a dictionary.
     """
     path = new_scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", str(repetitive).lower()).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -116,7 +116,8 @@ def read_feed_files(spark: SparkSession, path: str, schema: T.StructType,
         columns.append(parsed.alias(field.name))
     # Each record is taken apart once, for both the landed and the malformed ones.
     judged = stored(records.select(F.struct(*columns).alias("row"), bad.alias("bad"), "file_name", "record")
-                    .select("row", "bad", F.when(F.col("bad"), F.struct("file_name", "record")).alias("source")), "feed-records")
+                    .select("row", "bad", F.when(F.col("bad"), F.struct("file_name", "record")).alias("source")), "feed-records",
+                    repetitive=False)
     return FeedFiles(
         landed=judged.where("not bad").select("row.*"),
         malformed=judged.where("bad").select("source.*"),

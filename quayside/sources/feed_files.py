@@ -19,6 +19,11 @@ from quayside.session import stored
 NULL_MARKER = "\\N"
 # A comma and the field after it; records are read with a comma put in front.
 FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Records without commas or quotes inside their fields, which most are, can be split at their commas.
+PLAIN_RECORD = r'^(?:"[^",]*+"|[^",]*+)(?:,(?:"[^",]*+"|[^",]*+))*+\z'
+# Times in the default format can be cast, which is faster than parsing them by a format.
+DEFAULT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+DEFAULT_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}\z"
 
 
 @dataclass(frozen=True)
@@ -42,9 +47,16 @@ def _value(field: Column) -> Column:
     return F.when(field != NULL_MARKER, F.when(field.startswith('"'), unquoted).otherwise(field))
 
 
+def _time(text: Column, time_format: str) -> Column:
+    parsed = F.try_to_timestamp(text, F.lit(time_format))
+    if time_format != DEFAULT_TIME_FORMAT:
+        return parsed
+    return F.when(text.rlike(DEFAULT_TIME), text.try_cast("timestamp")).otherwise(parsed)
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, at, line, odd)``: ``at`` orders the lines of a file, ``odd`` is 1 if a quote stays open."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     return (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.struct(F.col("_metadata.file_block_start").alias("block"),
@@ -69,7 +81,7 @@ def _joined_lines(lines: DataFrame, max_lines: int) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, path: str, schema: T.StructType,
-                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS", max_lines_per_record: int = 1000) -> FeedFiles:
+                    timestamp_format: str = DEFAULT_TIME_FORMAT, max_lines_per_record: int = 1000) -> FeedFiles:
     """Read UTF-8 CSV files, matching each value to a declared column by its file's header.
 
     Case and surrounding spaces in header names don't matter; of repeated names the first counts.
@@ -99,16 +111,21 @@ def read_feed_files(spark: SparkSession, path: str, schema: T.StructType,
     record = F.when(F.endswith("line", F.lit("\r")), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
     records = (records.withColumn("record", record).where(F.trim("record") != "")
                .join(F.broadcast(files), "file_name").where((F.col("at") != F.col("header_at")) | ~F.col("known"))
-               .withColumn("fields", _fields(F.col("record"))).withColumn("texts", F.transform("fields", _value)))
+               .withColumn("plain", F.col("record").rlike(PLAIN_RECORD) & ~F.contains("record", F.lit(f'"{NULL_MARKER}"')))
+              .withColumn("fields", F.when(~F.col("plain"), _fields(F.col("record"))))
+              .withColumn("texts", F.when(F.col("plain"), F.split(F.replace("record", F.lit('"'), F.lit("")), ","))
+                          .otherwise(F.transform("fields", _value))))
 
-    bad = (~F.col("known") | (F.array_join("fields", ",") != F.col("record")) | (F.size("fields") != F.size("names")))
+    bad = (~F.col("known") | (~F.col("plain") & (F.array_join("fields", ",") != F.col("record")))
+           | (F.size("texts") != F.size("names")))
     columns = []
     for i, field in enumerate(schema.fields):
         text = F.get("texts", F.get("places", F.lit(i)) - 1)
+        text = F.when(~F.col("plain") | (text != NULL_MARKER), text)
         if isinstance(field.dataType, T.StringType):
             parsed = text
         elif isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-            parsed = F.try_to_timestamp(text, F.lit(timestamp_format)).cast(field.dataType)
+            parsed = _time(text, timestamp_format).cast(field.dataType)
         else:
             parsed = text.try_cast(field.dataType)
         if parsed is not text:

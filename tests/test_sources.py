@@ -86,3 +86,19 @@ def test_line_breaks_inside_fields(spark, tmp_path):
     landed = {r.raw_order_id: r.raw_customer_id for r in feed.landed.collect()}
     assert landed == {"1": 'a\r\n\n"b"\n', "2": "c", "3": "\nd", "4": "d", "20": "g"} | {str(n): "f" for n in range(6, 12)}
     assert [r.record for r in feed.malformed.collect()] == ['"5","e']
+
+
+def test_simple_and_difficult_records_are_read_alike(spark, tmp_path):
+    records = {
+        f'"1","","\\N",\\N, a ,"1.00","3","{LANDED_AT}"': ("1", "", "\\N", None, " a ", "1.00", 3, TIME),
+        f'"2","",,\\N, a ,"1.00","3","{LANDED_AT}"': ("2", "", "", None, " a ", "1.00", 3, TIME),
+        f'3,"a,b",,\\N,"""","1.00",3,{LANDED_AT}': ("3", "a,b", "", None, '"', "1.00", 3, TIME),
+        f'4,\\N,,\\N,,,\\N,{LANDED_AT}': ("4", None, "", None, "", "", None, TIME),
+    }
+    malformed = [
+        '5,,,,,,3,2024-01-02T09:00:00.000000', '7,,,,,,3,2024-02-30 09:00:00.000000',
+        f'8,,,,,,3,{LANDED_AT},', f'9,a"b,,,,,3,{LANDED_AT}"', f'"10"x",,"y,,,,3,{LANDED_AT}"']
+    path = write(tmp_path / "feed", {"part-0.csv": "\n".join([HEADER, *records, *malformed])})
+    feed = read_feed_files(spark, path, S.LANDING_SALES)
+    assert rows(feed.landed) == sorted(records.values(), key=repr)
+    assert sorted(r.record for r in feed.malformed.collect()) == sorted(malformed)

@@ -24,7 +24,6 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$|^[+-]?\.[0-9]+$"
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Values without white space around them, which most are, need no trimming.
-_CLEAN_INT = r"^[+-]?[0-9]+\z"
 _CLEAN_MONEY = r"^[+-]?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 _CLEAN_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -54,7 +53,9 @@ def parse_int(c: Column | str) -> Column:
     Anything else ('X12', '', '4.7', '3000000000') is NULL; '0100' is 100.
     """
     c, s = col_of(c), strip_white(c)
-    return F.when(c.rlike(_CLEAN_INT), c.try_cast("int")).when(s.rlike(_INT_TEXT), s.try_cast("int"))
+    # Most values are written as the integer itself would be, which is faster to tell than their shape.
+    number = c.try_cast("int")
+    return F.when(number.cast("string") == c, number).when(s.rlike(_INT_TEXT), s.try_cast("int"))
 
 
 def parse_money(c: Column | str) -> Column:

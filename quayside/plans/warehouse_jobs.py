@@ -159,9 +159,9 @@ def load_sales(wh: Warehouse, params: LoadParams = LoadParams()) -> LoadResult:
         # hits, new facts and counts then read the stored rows.
         checked = loads.check_sales(staged, wh.table("dim_customer", S.DIM_CUSTOMER),
                                     wh.table("dim_product", S.DIM_PRODUCT))
-        wh.replace("checked_sales", checked.withColumn("reasons", loads.sales_reasons(check)))
+        wh.replace("checked_sales", loads.judge_sales(checked, check))
         judged = wh.table("checked_sales")
-        hits = loads.sales_rule_hits(judged, check).select(*HIT_COLUMNS)
+        hits = loads.sales_rule_hits(judged.where(F.size("reasons") > 0), check).select(*HIT_COLUMNS)
         hits_path = book.log_issues(hits, run_id, params.as_of)
         accepted = judged.where(F.size("reasons") == 0).drop("reasons")
         counts = judged.agg(F.count(F.lit(1)).alias("processed"), F.count_if(F.size("reasons") > 0).alias("rejected"),

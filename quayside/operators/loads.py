@@ -24,7 +24,6 @@ from quayside.operators.keys import assign_surrogate_keys
 from quayside.operators.rules import (
     REJECT, SalesCheck, evaluate_rules, product_rules, sales_rules,
 )
-from quayside.operators.staging import SALES_RAW_REPORTED
 
 DEFAULT_COST_RATIO = Decimal("0.60")
 
@@ -176,15 +175,6 @@ def sales_reasons(check: SalesCheck) -> Column:
     return F.when(F.coalesce(*labels).isNull(), F.array().cast("array<string>")).otherwise(reasons)
 
 
-def judge_sales(checked: DataFrame, check: SalesCheck) -> DataFrame:
-    """Checked order lines with their ``reasons``, in a form to store.
-
-    The raw texts are only reported for lines that break a rule, so they are left out of all others.
-    """
-    judged = checked.withColumn("reasons", sales_reasons(check))
-    return judged.withColumns({f"{c}_text": F.when(F.size("reasons") > 0, F.col(f"{c}_text")) for c in SALES_RAW_REPORTED})
-
-
 def split_sales(checked: DataFrame, check: SalesCheck) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) order lines, judged row by row in one projection."""
     judged = checked.withColumn("reasons", sales_reasons(check))

@@ -14,17 +14,22 @@ narrowed down first:
 3. Those few are suffix-sorted deep-shallow: a multikey sort on machine words down to
    a shallow depth, then blind tries for the groups that still agree.
 4. A passage that very many documents share has too many edges for one task. Their
-   strings are compared whole as rows of their own, which Spark spreads evenly.
+   strings are told apart by hashes of 96 bits, each batch of documents first within
+   itself, so that it hands on a common string for one document only.
+
+Whole texts are moved once: edges are cut from the same shuffled texts that later lose
+their repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.storage import corpus_table
@@ -38,11 +43,17 @@ MIX, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 # The surroundings as words of eight bytes, each hashed with a factor of its own.
 PARTS = np.array([*range(0, REACH + LENGTH - 8, 8), REACH + LENGTH - 8])
 PART_FACTORS = np.random.default_rng(1).integers(0, 2**63, len(PARTS), np.uint64) * np.uint64(2) + np.uint64(1)
-# Anchors or strings that one task compares at a time, about.
-ANCHORS_PER_GROUP, EDGES_PER_GROUP = 400_000, 15_000
-# Rows that a task unpacks at a time, and strings that it hands on at a time.
-ROWS, STRINGS = 1000, 50_000
+# The same for a string, which has two hashes.
+STRING_PARTS = np.array([*range(0, LENGTH - 8, 8), LENGTH - 8])
+STRING_FACTORS = np.random.default_rng(2).integers(0, 2**63, (2, len(STRING_PARTS)), np.uint64) * np.uint64(2) + np.uint64(1)
+# Anchors, edges or hashed strings that are compared at a time, about.
+ANCHORS_PER_GROUP, EDGES_PER_GROUP, STRINGS_PER_GROUP = 400_000, 15_000, 400_000
+# Groups of edges that travel together, as more bytes at once compress better.
+GROUPS_SENT = 8
+# Rows that a task unpacks at a time.
+ROWS = 1000
 NO_ID = 2**63 - 1
+HASHES = np.dtype([("wide", "<u8"), ("more", "<u4")])
 
 
 def _words(data: np.ndarray, order: str = "<u8") -> np.ndarray:
@@ -151,8 +162,19 @@ def _compare_anchors(group: pd.DataFrame, most_edges: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[told], "wide": wide[told].view(np.int64), "edge": edge[told], "crowded": crowded[told]})
 
 
+def _runs(ids: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """The starts of each id as runs ``(id, first, last)`` without gaps."""
+    order = np.lexsort((starts, ids))
+    ids, starts = ids[order], starts[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)
+    end = np.ones(len(ids), bool)
+    end[:-1] = new[1:]
+    return pd.DataFrame({"id": ids[new], "first": starts[new], "last": starts[end]})
+
+
 def _compare_edges(group: pd.DataFrame) -> pd.DataFrame:
-    """Starts of the strings around edge anchors that a smaller document has too."""
+    """Runs of those strings around edge anchors that a smaller document has too."""
     sizes = group["bytes"].str.len().to_numpy()
     data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
     each = sizes - LENGTH + 1
@@ -164,23 +186,28 @@ def _compare_edges(group: pd.DataFrame) -> pd.DataFrame:
     lowest = np.full(classes.max(initial=-1) + 1, NO_ID)
     np.minimum.at(lowest, classes, ids)
     again = found[ids > lowest[classes]]
-    starts = pd.DataFrame({"id": group["id"].to_numpy()[row[again]], "start": group["at"].to_numpy()[row[again]] + within[again]})
-    starts = starts.drop_duplicates().sort_values(["id", "start"], ignore_index=True)
-    run = ((starts["id"].diff() != 0) | (starts["start"].diff() != 1)).cumsum()
-    return starts.groupby(run).agg(id=("id", "first"), first=("start", "min"), last=("start", "max"))
+    return _runs(group["id"].to_numpy()[row[again]], group["at"].to_numpy()[row[again]] + within[again])
 
 
-def _crowded_runs(strings: DataFrame) -> DataFrame:
-    """Runs ``(id, first, last)`` of those ``strings(string, id, start)`` that a smaller document has too.
+def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Two hashes, of 64 and 32 bits, of each string ``data[start:start + LENGTH]``."""
+    parts = _words(data)[starts[:, None] + STRING_PARTS]
+    parts = (parts ^ parts >> np.uint64(32)) * MIX
+    parts ^= parts >> np.uint64(29)
+    hashes = np.empty(len(starts), HASHES)
+    hashes["wide"] = (parts * STRING_FACTORS[0]).sum(axis=1)
+    hashes["more"] = (parts * STRING_FACTORS[1]).sum(axis=1) >> np.uint64(32)
+    return hashes
 
-    The smallest id of each string is found by partial aggregates, so no task sees all
-    places of a common string.
-    """
-    shared = strings.groupBy("string").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
-    again = strings.join(shared, "string").where("id > lowest").select("id", "start").distinct()
-    run = F.col("start") - F.row_number().over(Window.partitionBy("id").orderBy("start"))
-    return (again.withColumn("run", run).groupBy("id", "run")
-            .agg(F.min("start").alias("first"), F.max("start").alias("last")).drop("run"))
+
+def _smaller_has(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has the same hashes."""
+    order = np.lexsort((ids, hashes["more"], hashes["wide"]))
+    ordered, new = hashes[order], np.ones(len(order), bool)
+    new[1:] = (ordered["wide"][1:] != ordered["wide"][:-1]) | (ordered["more"][1:] != ordered["more"][:-1])
+    again = np.empty(len(order), bool)
+    again[order] = ids[order] > ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return again
 
 
 def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,6 +216,13 @@ def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[i:i + ROWS]
 
 
+def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group with the places that hold it."""
+    order = np.argsort(group, kind="stable")
+    found, begin = np.unique(group[order], return_index=True)
+    return zip(found.tolist(), np.split(order, begin[1:]), strict=True) if len(group) else iter(())
+
+
 def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8)
 
@@ -237,62 +271,90 @@ def repeated_passages(docs: DataFrame, most_edges: int = EDGES_PER_GROUP) -> Dat
         for batch in batches:
             yield batch.assign(bytes=batch["bytes"].map(zstandard.compress))
 
-    packed = texts.withColumn("digest", F.sha2("bytes", 256)).mapInPandas(pack, "id long, bytes binary, digest string")
+    packed = texts.mapInPandas(pack, "id long, bytes binary")
 
-    edges = told.where("edge and not crowded")
     n_edges, n_crowded = told.where("edge").agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
-    edge_groups = 1 + n_edges // EDGES_PER_GROUP
+    edge_groups, string_groups = 1 + n_edges // EDGES_PER_GROUP, 1 + n_crowded * (REACH + 1) // STRINGS_PER_GROUP
 
     def cut_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Edges with their bytes, strings of crowded edges with their hashes, and runs of strings settled here."""
         for batch in _in_parts(batches):
-            rows = []
-            for own, raw, wanted in zip(batch["id"], batch["bytes"], batch["edges"], strict=True):
+            cut, pieces, strings = [], [], []
+            for own, raw, edges, crowded in zip(batch["id"], batch["bytes"], batch["edges"], batch["crowded"], strict=True):
+                if edges is None or not len(edges) + len(crowded):
+                    continue
                 data = _unpack(raw)
                 places, short, wide = anchors(data)
-                chosen = _among(wide, wanted)
-                group = (short * MIX >> np.uint64(32)) % np.uint64(edge_groups)
-                for place, g in zip(places[chosen].tolist(), group[chosen].tolist(), strict=True):
-                    begin = max(0, place - REACH)
-                    rows.append((g, own, begin, data[begin:place + LENGTH].tobytes()))
-            yield pd.DataFrame(rows, columns=["group", "id", "at", "bytes"])
-
-    def cut_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _in_parts(batches):
-            for own, raw, wanted in zip(batch["id"], batch["bytes"], batch["edges"], strict=True):
-                data = _unpack(raw)
-                places, _, wide = anchors(data)
-                around = places[_among(wide, wanted)][:, None] - np.arange(REACH + 1)
-                starts = np.unique(around[(around >= 0) & (around <= len(data) - LENGTH)])
-                for i in range(0, len(starts), STRINGS):
-                    part = starts[i:i + STRINGS]
-                    yield pd.DataFrame({"string": [data[s:s + LENGTH].tobytes() for s in part.tolist()], "id": own, "start": part})
-
-    def with_edges(chosen: DataFrame) -> DataFrame:
-        """Documents with the surroundings of their chosen anchors."""
-        return packed.select("id", "bytes").join(chosen.groupBy("id").agg(F.collect_set("wide").alias("edges")), "id")
-
-    runs = (with_edges(edges).mapInPandas(cut_edges, "group long, id long, at long, bytes binary")
-            .groupBy("group").applyInPandas(_compare_edges, "id long, first long, last long"))
-    if n_crowded:
-        strings = with_edges(told.where("crowded")).mapInPandas(cut_strings, "string binary, id long, start long")
-        runs = runs.unionByName(_crowded_runs(stored(strings, "crowded-strings")))
+                chosen, last = _among(wide, edges), len(data) - LENGTH
+                first, final = np.maximum(places[chosen] - REACH, 0), np.minimum(places[chosen], last)
+                group = ((short[chosen] * MIX >> np.uint64(32)) % np.uint64(edge_groups)).astype(np.int64)
+                cut.append((group, np.full(len(first), own), first))
+                whole = data.tobytes()
+                pieces += [whole[a:b + LENGTH] for a, b in zip(first.tolist(), final.tolist(), strict=True)]
+                around = places[_among(wide, crowded)][:, None] - np.arange(REACH + 1)
+                starts = np.unique(around[(around >= 0) & (around <= last)])
+                if len(starts):
+                    strings.append((string_hashes(data, starts), np.full(len(starts), own), starts))
+            rows = []
+            if pieces:
+                group, ids, first = (np.concatenate(x) for x in zip(*cut, strict=True))
+                for g, p in _by_group(group // GROUPS_SENT):
+                    rows.append((g, "edges", ids[p], first[p], (group[p] % GROUPS_SENT).astype(np.uint8),
+                                 np.array([len(pieces[i]) for i in p], np.uint8), b"".join([pieces[i] for i in p])))
+            if strings:
+                hashes, ids, starts = (np.concatenate(x) for x in zip(*strings, strict=True))
+                again = _smaller_has(hashes, ids)
+                runs = _runs(ids[again], starts[again])
+                hashes, ids, starts = hashes[~again], ids[~again], starts[~again]
+                for g, p in _by_group((hashes["more"] % np.uint32(string_groups)).astype(np.int64)):
+                    rows.append((-1 - g, "strings", ids[p], starts[p], b"", b"", hashes[p]))
+                for g, p in _by_group(runs["id"].to_numpy() % string_groups):
+                    rows.append((-1 - g, "settled", *(runs[c].to_numpy()[p] for c in ("id", "first", "last")), b"", b""))
+            yield pd.DataFrame([(*r[:2], *(zstandard.compress(bytes(x)) for x in r[2:])) for r in rows],
+                               columns=["group", "kind", "ids", "starts", "more", "sizes", "bytes"])
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for kind, rows in group.groupby("kind"):
+            ids, starts, more, sizes, data = (
+                b"".join(map(zstandard.decompress, rows[c])) for c in ("ids", "starts", "more", "sizes", "bytes"))
+            ids, starts = np.frombuffer(ids, "<i8"), np.frombuffer(starts, "<i8")
+            if kind == "settled":
+                found.append(pd.DataFrame({"id": ids, "first": starts, "last": np.frombuffer(more, "<i8")}))
+            elif kind == "strings":
+                again = _smaller_has(np.frombuffer(data, HASHES), ids)
+                found.append(_runs(ids[again], starts[again]))
+            else:
+                part, ends = np.frombuffer(more, "u1"), np.cumsum(np.frombuffer(sizes, "u1"), dtype=np.int64).tolist()
+                edges = pd.DataFrame({"id": ids, "at": starts, "bytes": [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]})
+                found += [_compare_edges(edges[part == p]) for p in np.unique(part)]
+        return pd.concat(found, ignore_index=True)
+
+    def told_of(**chosen: str) -> DataFrame:
+        """The surroundings of each document's anchors, one set for each condition."""
+        return (told.where(" or ".join(f"({c})" for c in chosen.values())).groupBy("id")
+                .agg(*[F.collect_set(F.when(F.expr(c), F.col("wide"))).alias(name) for name, c in chosen.items()]))
+
+    # Left joins by id alone, here and below, let Spark shuffle the texts once for both.
+    runs = (packed.join(told_of(edges="edge and not crowded", crowded="crowded"), "id", "left")
+            .select("id", "bytes", "edges", "crowded")
+            .mapInPandas(cut_edges, "group long, kind string, ids binary, starts binary, more binary, sizes binary, bytes binary")
+            .groupBy("group").applyInPandas(compare, "id long, first long, last long"))
 
     digests = stored(texts.select("id", F.sha2("bytes", 256).alias("digest")), "text-digests")
     copies = (digests.join(digests.groupBy("digest").agg(F.min("id").alias("first_id")), "digest")
-              .where("id > first_id").select("id", "digest", F.lit(True).alias("copy")).distinct())
-    repeats = (told.where("not edge").groupBy("id").agg(F.collect_set("wide").alias("repeats"))
-               .join(runs.groupBy("id").agg(F.collect_list(F.array("first", "last")).alias("runs")), "id", "full"))
+              .where("id > first_id").groupBy("id").agg(F.collect_set("digest").alias("copies")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _in_parts(batches):
             rows = []
-            for own, raw, copy, again, runs_of in zip(
-                    batch["id"], batch["bytes"], batch["copy"], batch["repeats"], batch["runs"], strict=True):
+            for own, raw, copies_of, again, runs_of in zip(
+                    batch["id"], batch["bytes"], batch["copies"], batch["repeats"], batch["runs"], strict=True):
                 data = _unpack(raw)
                 # Count strings that begin and end at each byte; a byte under any of them goes.
                 change, last = np.zeros(len(data) + 1, np.int64), len(data) - LENGTH
                 spans = [] if runs_of is None else [tuple(r) for r in runs_of]
-                if last >= 0 and copy is True:
+                if last >= 0 and copies_of is not None and sha256(data).hexdigest() in copies_of:
                     spans = [(0, last)]
                 elif again is not None:
                     places, _, wide = anchors(data)
@@ -305,8 +367,9 @@ def repeated_passages(docs: DataFrame, most_edges: int = EDGES_PER_GROUP) -> Dat
                 rows.append((own, data[~gone].tobytes(), len(data), int(gone.sum()), n_spans))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = packed.join(copies, ["id", "digest"], "left").join(repeats, "id", "left")
-    out = joined.select("id", "bytes", "copy", "repeats", "runs").mapInPandas(
+    joined = (packed.join(told_of(repeats="not edge"), "id", "left").join(copies, "id", "left")
+              .join(runs.groupBy("id").agg(F.collect_list(F.array("first", "last")).alias("runs")), "id", "left"))
+    out = joined.select("id", "bytes", "copies", "repeats", "runs").mapInPandas(
         remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 

@@ -50,8 +50,8 @@ STRING_FACTORS = np.random.default_rng(2).integers(0, 2**63, (2, len(STRING_PART
 ANCHORS_PER_GROUP, EDGES_PER_GROUP, STRINGS_PER_GROUP = 400_000, 15_000, 400_000
 # Groups of edges that travel together, as more bytes at once compress better.
 GROUPS_SENT = 8
-# Rows that a task unpacks at a time.
-ROWS = 1000
+# Rows that a task unpacks at a time, and rows whose anchors it holds at a time.
+ROWS, ANCHOR_ROWS = 1000, 2500
 NO_ID = 2**63 - 1
 HASHES = np.dtype([("wide", "<u8"), ("more", "<u4")])
 
@@ -210,10 +210,10 @@ def _smaller_has(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return again
 
 
-def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _in_parts(batches: Iterator[pd.DataFrame], rows: int = ROWS) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for i in range(0, len(batch), ROWS):
-            yield batch.iloc[i:i + ROWS]
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i:i + rows]
 
 
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -245,12 +245,10 @@ def repeated_passages(docs: DataFrame, most_edges: int = EDGES_PER_GROUP) -> Dat
     groups = 1 + total // (LENGTH // 3 * ANCHORS_PER_GROUP)
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            # Of equal texts in a batch only the first can hold news; copies are found by their digest.
-            batch = batch.sort_values("id").drop_duplicates("bytes")
+        # Of equal texts in a batch only the first can hold news; copies are found by their digest.
+        news = (batch.sort_values("id").drop_duplicates("bytes") for batch in batches)
+        for batch in _in_parts(news, ANCHOR_ROWS):
             found = [anchors(np.frombuffer(b, np.uint8))[1:] for b in batch["bytes"]]
-            if not found:
-                continue
             ids = np.repeat(batch["id"].to_numpy(), [len(s) for s, _ in found])
             short, wide = (np.concatenate(x) for x in zip(*found, strict=True))
             group = ((short * MIX >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
